@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import full, positive_part, ratio, running, series_window, trailing
 
+
 def _c(name: str):
     return F.col(name)
 
