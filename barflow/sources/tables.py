@@ -44,8 +44,7 @@ def write_csv_table(df: DataFrame, path: str, partition_by: str | None = "symbol
     writer = renamed.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
     writer = writer.option("emptyValue", "").option("nullValue", "")
     if partition_by:
-        renamed.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer = writer.partitionBy(partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.csv(path)
 
 
