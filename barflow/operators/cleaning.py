@@ -2,7 +2,7 @@
 
 Every operator takes a bar DataFrame keyed by ``keys`` and ordered by
 ``order`` and returns a DataFrame of the same shape. The defaults keep the
-original research arithmetic, including its quirks:
+long-standing research arithmetic, including its quirks:
 
 * a flipped bar (high below low) is flattened to the old low, not swapped,
   unless ``swap=True``;

@@ -57,7 +57,9 @@ def _adjusted_ewm(x: np.ndarray, q: float) -> np.ndarray:
     return pd.Series(x).ewm(alpha=1.0 - q, adjust=True, ignore_na=False).mean().to_numpy()
 
 
-def _block_indicators(pdf: pd.DataFrame, rsi_n: int, atr_n: int, fast: int, slow: int, signal: int, kdj_q: float) -> pd.DataFrame:
+def _block_indicators(
+    pdf: pd.DataFrame, passthrough: list[str], rsi_n: int, atr_n: int, fast: int, slow: int, signal: int, kdj_q: float
+) -> pd.DataFrame:
     pdf = pdf.sort_values("_i", kind="stable")
     exact = bool(len(pdf)) and int(pdf["_vi"].min()) <= 0
     n_rows = len(pdf)
@@ -121,11 +123,10 @@ def _block_indicators(pdf: pd.DataFrame, rsi_n: int, atr_n: int, fast: int, slow
     res["kdj_j"] = 3 * k - 2 * dd
 
     keep = ~pdf["_warm"].to_numpy(dtype=bool)
-    out = pd.DataFrame({"_key": pdf["_key"].to_numpy(), "_i": pdf["_i"].to_numpy()})
+    out = pdf[passthrough].copy()
     for col, vals in res.items():
-        out[col] = vals
-    out = out[keep]
-    return out.replace({np.inf: np.nan, -np.inf: np.nan})
+        out[col] = np.where(np.isinf(vals), np.nan, vals)
+    return out[keep]
 
 
 def add_recursive_indicators(
@@ -173,34 +174,20 @@ def add_recursive_indicators(
     pos = F.greatest(F.col("_vi"), F.lit(0))
     blk = F.floor(pos / block_rows).cast("long")
     in_tail = (pos % block_rows) >= (block_rows - warmup_rows)
-    key_cols = list(keys)
-    narrow = staged.select(
-        F.struct(*key_cols).alias("_key"),
-        "_i",
-        "_vi",
-        "_valid",
-        "close",
-        "high",
-        "low",
-        "_rsv",
-        F.explode(
-            F.when(in_tail, F.array(F.struct(blk.alias("b"), F.lit(False).alias("w")), F.struct((blk + 1).alias("b"), F.lit(True).alias("w")))).otherwise(
-                F.array(F.struct(blk.alias("b"), F.lit(False).alias("w")))
-            )
-        ).alias("_blk"),
-    ).select("*", F.col("_blk.b").alias("_b"), F.col("_blk.w").alias("_warm")).drop("_blk")
-
-    key_type = staged.select(F.struct(*key_cols).alias("k")).schema["k"].dataType
+    own = F.struct(blk.alias("b"), F.lit(False).alias("w"))
+    next_block = F.struct((blk + 1).alias("b"), F.lit(True).alias("w"))
+    fanned = staged.withColumn("_blk", F.explode(F.when(in_tail, F.array(own, next_block)).otherwise(F.array(own))))
+    fanned = fanned.withColumns({"_b": F.col("_blk.b"), "_warm": F.col("_blk.w")}).drop("_blk", "_hh", "_ll")
+
+    passthrough = [c for c in df.columns]
+    base_fields = {f.name: f for f in staged.schema.fields}
     out_schema = T.StructType(
-        [T.StructField("_key", key_type), T.StructField("_i", T.IntegerType())]
-        + [T.StructField(c, T.DoubleType()) for c in OUTPUTS]
+        [base_fields[c] for c in passthrough] + [T.StructField(c, T.DoubleType()) for c in OUTPUTS]
     )
     q = kdj_com / (1.0 + kdj_com)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _block_indicators(pdf, rsi_n, atr_n, fast, slow, signal, q)
+        return _block_indicators(pdf, passthrough, rsi_n, atr_n, fast, slow, signal, q)
 
-    computed = narrow.groupBy("_key", "_b").applyInPandas(run, out_schema)
-    computed = computed.select(*[F.col(f"_key.{k}").alias(k) for k in key_cols], "_i", *OUTPUTS)
-    base = staged.drop("_valid", "_hh", "_ll", "_vi", "_rsv")
-    return base.join(computed, on=[*key_cols, "_i"], how="left").drop("_i")
+    # Every column travels through the pass, so no join back is needed.
+    return fanned.groupBy(*keys, "_b").applyInPandas(run, out_schema)
