@@ -26,27 +26,7 @@ PRESETS = {"full52": FACTOR_COLUMNS, "core28": CORE28}
 
 def add_factors(df: DataFrame, preset: str = "full52", keys=("symbol",), order: str = "trade_date", **recursion_options) -> DataFrame:
     """Append the preset's factor columns, in the documented order, to a bar table."""
-    kw = {"keys": keys, "order": order}
-    window_ops = [
-        fx.add_period_returns,
-        fx.add_moving_averages,
-        fx.add_volatility,
-        fx.add_bollinger,
-        fx.add_momentum,
-        fx.add_volume_factors,
-        fx.add_cci,
-        fx.add_williams_r,
-        fx.add_obv,
-        fx.add_bias,
-        fx.add_price_position,
-        fx.add_opening_gap,
-        fx.add_amplitude,
-        fx.add_rolling_sharpe,
-        fx.add_rolling_moments,
-    ]
-    out = df
-    for op in window_ops:
-        out = op(out, **kw)
+    out = fx.add_families(df, [family() for family in fx.TABLE_FAMILIES], keys, order)
     out = add_recursive_indicators(out, keys=keys, order=order, **recursion_options)
     wanted = PRESETS[preset]
     return out.select(*df.columns, *wanted)

@@ -1,10 +1,18 @@
 """Technical factors computed with window frames over each series.
 
-All factors here are plain window expressions over one shared window spec
-(partitioned by instrument, ordered by date), so Spark plans them as a single
-sort and a few ``Window`` nodes inside whole-stage code generation. The four
-recursive indicators (Wilder RSI, ATR, MACD, KDJ) live in
-:mod:`barflow.operators.recurrences`.
+Each factor family is declared in three layers over one shared window spec
+(partitioned by instrument, ordered by date):
+
+* ``pre``: row-wise helpers and offsets of raw columns (daily return, typical
+  price, OBV terms, ...);
+* ``frames``: window functions over raw and ``pre`` columns (trailing
+  aggregates, lags, running sums);
+* ``post``: plain arithmetic on the frame results, applied in order.
+
+``add_families`` merges the layers of any number of families, so the whole
+factor table plans as one sort, two ``Window`` operators and projections,
+however many families it holds. The four recursive indicators (Wilder RSI,
+ATR, MACD, KDJ) live in :mod:`barflow.operators.recurrences`.
 
 Conventions: ``i`` is the 0-based row number of a series; a trailing
 statistic over ``n`` rows is NULL until all ``n`` inputs are present; every
@@ -14,229 +22,326 @@ division is NULL on a zero or NULL divisor.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.functions import full, positive_part, ratio, running, series_window, trailing
 
 
-def _c(name: str):
+def _c(name: str) -> Column:
     return F.col(name)
 
 
-def _w(keys, order):
-    return series_window(keys, order)
+def _none(_w: WindowSpec) -> dict[str, Column]:
+    return {}
+
+
+@dataclass(frozen=True)
+class Family:
+    """One factor family: its output columns and its three layers."""
+
+    outputs: tuple[str, ...]
+    pre: Callable[[WindowSpec], dict[str, Column]] = _none
+    frames: Callable[[WindowSpec], dict[str, Column]] = _none
+    post: Callable[[], list[tuple[str, Column]]] = field(default=lambda: [])
 
 
-def _daily_return(w):
-    return ratio(_c("close"), F.lag(_c("close")).over(w)) - 1
+def add_families(df: DataFrame, families: Sequence[Family], keys=("symbol",), order="trade_date") -> DataFrame:
+    """Add the outputs of ``families`` to ``df``, computing all frames in one pass."""
+    w = series_window(keys, order)
+    pre: dict[str, Column] = {}
+    frames: dict[str, Column] = {}
+    post: list[tuple[str, Column]] = []
+    for fam in families:
+        pre.update(fam.pre(w))
+        frames.update(fam.frames(w))
+        post.extend(fam.post())
+    out = df.withColumns(pre) if pre else df
+    out = out.withColumns(frames) if frames else out
+    for name, expr in post:
+        out = out.withColumn(name, expr)
+    outputs = [c for fam in families for c in fam.outputs]
+    return out.select(*df.columns, *[c for c in outputs if c not in df.columns])
 
 
-def add_period_returns(df: DataFrame, ns: Sequence[int] = (1, 5, 10, 20), keys=("symbol",), order="trade_date") -> DataFrame:
+def _daily_return(w: WindowSpec) -> Column:
+    return ratio(_c("close"), F.lag("close").over(w)) - 1
+
+
+def _returns_pre(w: WindowSpec) -> dict[str, Column]:
+    return {"_r": _daily_return(w)}
+
+
+def period_returns_family(ns: Sequence[int] = (1, 5, 10, 20)) -> Family:
     """``ret_{n}d = close / close[i-n] - 1``."""
-    w = _w(keys, order)
-    return df.withColumns({f"ret_{n}d": ratio(_c("close"), F.lag(_c("close"), n).over(w)) - 1 for n in ns})
+    return Family(
+        outputs=tuple(f"ret_{n}d" for n in ns),
+        frames=lambda w: {f"ret_{n}d": ratio(_c("close"), F.lag("close", n).over(w)) - 1 for n in ns},
+    )
 
 
-def add_moving_averages(df: DataFrame, ns: Sequence[int] = (5, 10, 20, 60), keys=("symbol",), order="trade_date") -> DataFrame:
-    """``ma_n`` (mean of the last n closes) and ``ma_ratio_n = close / ma_n - 1``, interleaved."""
-    w = _w(keys, order)
-    out = df.withColumns({f"ma_{n}": full(F.avg(_c("close")), _c("close"), w, n) for n in ns})
-    out = out.withColumns({f"ma_ratio_{n}": ratio(_c("close"), F.col(f"ma_{n}")) - 1 for n in ns})
-    order_cols = [c for c in df.columns] + [x for n in ns for x in (f"ma_{n}", f"ma_ratio_{n}")]
-    return out.select(*order_cols)
+def moving_average_family(ns: Sequence[int] = (5, 10, 20, 60)) -> Family:
+    """``ma_n`` (mean of the last n closes) and ``ma_ratio_n = close / ma_n - 1``."""
+    return Family(
+        outputs=tuple(x for n in ns for x in (f"ma_{n}", f"ma_ratio_{n}")),
+        frames=lambda w: {f"ma_{n}": full(F.avg("close"), "close", w, n) for n in ns},
+        post=lambda: [(f"ma_ratio_{n}", ratio(_c("close"), _c(f"ma_{n}")) - 1) for n in ns],
+    )
 
 
-def add_volatility(df: DataFrame, ns: Sequence[int] = (10, 20, 60), keys=("symbol",), order="trade_date") -> DataFrame:
+def volatility_family(ns: Sequence[int] = (10, 20, 60)) -> Family:
     """``volatility_n``: sample std of daily returns over n rows, not annualized."""
-    w = _w(keys, order)
-    r = df.withColumn("_r", _daily_return(w))
-    return r.withColumns({f"volatility_{n}": full(F.stddev_samp("_r"), "_r", w, n) for n in ns}).drop("_r")
+    return Family(
+        outputs=tuple(f"volatility_{n}" for n in ns),
+        pre=_returns_pre,
+        frames=lambda w: {f"volatility_{n}": full(F.stddev_samp("_r"), "_r", w, n) for n in ns},
+    )
 
 
-def add_bollinger(df: DataFrame, n: int = 20, k: float = 2.0, keys=("symbol",), order="trade_date") -> DataFrame:
+def bollinger_family(n: int = 20, k: float = 2.0) -> Family:
     """Bands at ``k`` population std around the n-row mean, and the close's position between them."""
-    w = _w(keys, order)
-    mid = full(F.avg(_c("close")), _c("close"), w, n)
-    sd = full(F.stddev_pop(_c("close")), _c("close"), w, n)
-    out = df.withColumns({"_mid": mid, "_sd": sd})
-    out = out.withColumns(
-        {
-            "bb_upper": F.col("_mid") + k * F.col("_sd"),
-            "bb_mid": F.col("_mid"),
-            "bb_lower": F.col("_mid") - k * F.col("_sd"),
-        }
+    return Family(
+        outputs=("bb_upper", "bb_mid", "bb_lower", "bb_position"),
+        frames=lambda w: {"_bb_mid": full(F.avg("close"), "close", w, n), "_bb_sd": full(F.stddev_pop("close"), "close", w, n)},
+        post=lambda: [
+            ("bb_upper", _c("_bb_mid") + k * _c("_bb_sd")),
+            ("bb_mid", _c("_bb_mid")),
+            ("bb_lower", _c("_bb_mid") - k * _c("_bb_sd")),
+            ("bb_position", ratio(_c("close") - _c("bb_lower"), _c("bb_upper") - _c("bb_lower"))),
+        ],
     )
-    out = out.withColumn("bb_position", ratio(_c("close") - F.col("bb_lower"), F.col("bb_upper") - F.col("bb_lower")))
-    return out.drop("_mid", "_sd")
 
 
-def add_momentum(df: DataFrame, ns: Sequence[int] = (10, 20, 60), keys=("symbol",), order="trade_date") -> DataFrame:
+def momentum_family(ns: Sequence[int] = (10, 20, 60)) -> Family:
     """``momentum_n = close / close[i-n] - 1`` (the same arithmetic as ``ret_{n}d``)."""
-    w = _w(keys, order)
-    return df.withColumns({f"momentum_{n}": ratio(_c("close"), F.lag(_c("close"), n).over(w)) - 1 for n in ns})
+    return Family(
+        outputs=tuple(f"momentum_{n}" for n in ns),
+        frames=lambda w: {f"momentum_{n}": ratio(_c("close"), F.lag("close", n).over(w)) - 1 for n in ns},
+    )
 
 
-def add_volume_factors(df: DataFrame, n: int = 5, keys=("symbol",), order="trade_date") -> DataFrame:
+def volume_family(n: int = 5) -> Family:
     """``volume_ma_5``, ``volume_ratio = volume / volume_ma_5`` and ``volume_change``."""
-    w = _w(keys, order)
-    out = df.withColumn(f"volume_ma_{n}", full(F.avg(_c("volume")), _c("volume"), w, n))
-    return out.withColumns(
-        {
-            "volume_ratio": ratio(_c("volume"), F.col(f"volume_ma_{n}")),
-            "volume_change": ratio(_c("volume"), F.lag(_c("volume")).over(w)) - 1,
-        }
+    return Family(
+        outputs=(f"volume_ma_{n}", "volume_ratio", "volume_change"),
+        frames=lambda w: {f"volume_ma_{n}": full(F.avg("volume"), "volume", w, n), "_vol_prev": F.lag("volume").over(w)},
+        post=lambda: [
+            ("volume_ratio", ratio(_c("volume"), _c(f"volume_ma_{n}"))),
+            ("volume_change", ratio(_c("volume"), _c("_vol_prev")) - 1),
+        ],
     )
 
 
-def add_cci(df: DataFrame, n: int = 14, keys=("symbol",), order="trade_date") -> DataFrame:
+def cci_family(n: int = 14) -> Family:
     """Commodity channel index of the typical price.
 
     ``m`` is the frame mean and ``d`` the mean absolute deviation about that
-    same ``m``, written as ``n`` lags so it stays a window expression.
-    ``cci = 0`` on a flat frame.
+    same ``m``, taken over the frame's ``n`` values as lags so it stays a
+    window expression. ``cci = 0`` on a flat frame.
     """
-    w = _w(keys, order)
-    tp = df.withColumn("_tp", (_c("high") + _c("low") + _c("close")) / 3)
-    frame = trailing(w, n)
-    m = F.avg("_tp").over(frame)
-    dev = sum(F.abs(F.lag("_tp", j).over(w) - F.col("_m")) for j in range(n)) / n
-    out = tp.withColumns(
-        {
-            "_m": m,
-            "_ok": F.count("_tp").over(frame) == n,
-            "_flat": F.max("_tp").over(frame) == F.min("_tp").over(frame),
+
+    def frames(w: WindowSpec) -> dict[str, Column]:
+        frame = trailing(w, n)
+        cols = {
+            "_cci_m": F.avg("_tp").over(frame),
+            "_cci_ok": F.count("_tp").over(frame) == n,
+            "_cci_flat": F.max("_tp").over(frame) == F.min("_tp").over(frame),
         }
+        cols.update({f"_tp_{j}": F.lag("_tp", j).over(w) for j in range(1, n)})
+        return cols
+
+    def post() -> list[tuple[str, Column]]:
+        m = _c("_cci_m")
+        dev = (F.abs(_c("_tp") - m) + sum(F.abs(_c(f"_tp_{j}") - m) for j in range(1, n))) / n
+        value = F.when(_c("_cci_flat"), F.lit(0.0)).otherwise(ratio(_c("_tp") - m, 0.015 * dev))
+        return [("cci", F.when(_c("_cci_ok"), value))]
+
+    return Family(
+        outputs=("cci",),
+        pre=lambda w: {"_tp": (_c("high") + _c("low") + _c("close")) / 3},
+        frames=frames,
+        post=post,
     )
-    out = out.withColumn(
-        "cci",
-        F.when(F.col("_ok"), F.when(F.col("_flat"), F.lit(0.0)).otherwise(ratio(F.col("_tp") - F.col("_m"), 0.015 * dev))),
-    )
-    return out.drop("_tp", "_m", "_ok", "_flat")
 
 
-def add_williams_r(df: DataFrame, n: int = 14, keys=("symbol",), order="trade_date") -> DataFrame:
+def williams_family(n: int = 14) -> Family:
     """``williams = -100 (HH - close) / (HH - LL)``; 0 on a zero range."""
-    w = _w(keys, order)
-    frame = trailing(w, n)
-    hh = full(F.max(_c("high")), _c("high"), w, n)
-    ll = full(F.min(_c("low")), _c("low"), w, n)
-    out = df.withColumns({"_hh": hh, "_ll": ll})
-    ok = F.col("_hh").isNotNull() & F.col("_ll").isNotNull() & _c("close").isNotNull() & (F.count(_c("low")).over(frame) == n)
-    out = out.withColumn(
-        "williams",
-        F.when(
-            ok,
-            F.when(F.col("_hh") == F.col("_ll"), F.lit(0.0)).otherwise(
-                -100 * ratio(F.col("_hh") - _c("close"), F.col("_hh") - F.col("_ll"))
-            ),
-        ),
+
+    def post() -> list[tuple[str, Column]]:
+        hh, ll = _c("_wr_hh"), _c("_wr_ll")
+        ok = hh.isNotNull() & ll.isNotNull() & _c("close").isNotNull()
+        value = F.when(hh == ll, F.lit(0.0)).otherwise(-100 * ratio(hh - _c("close"), hh - ll))
+        return [("williams", F.when(ok, value))]
+
+    return Family(
+        outputs=("williams",),
+        frames=lambda w: {"_wr_hh": full(F.max("high"), "high", w, n), "_wr_ll": full(F.min("low"), "low", w, n)},
+        post=post,
     )
-    return out.drop("_hh", "_ll")
 
 
-def add_obv(df: DataFrame, keys=("symbol",), order="trade_date") -> DataFrame:
+def obv_family() -> Family:
     """On-balance volume: starts at the first volume, then adds ``sign(close - prev close) * volume``.
 
     A term with a NULL close, previous close or volume adds nothing.
     """
-    w = _w(keys, order)
-    pc = F.lag(_c("close")).over(w)
-    first = F.row_number().over(w) == 1
-    term = F.when(first, _c("volume")).otherwise(F.coalesce(F.signum(_c("close") - pc) * _c("volume"), F.lit(0.0)))
-    return df.withColumn("_obv_t", term).withColumn("obv", F.sum("_obv_t").over(running(w))).drop("_obv_t")
 
+    def pre(w: WindowSpec) -> dict[str, Column]:
+        first = F.row_number().over(w) == 1
+        signed = F.signum(_c("close") - F.lag("close").over(w)) * _c("volume")
+        return {"_obv_t": F.when(first, _c("volume")).otherwise(F.coalesce(signed, F.lit(0.0)))}
 
-def add_bias(df: DataFrame, ns: Sequence[int] = (6, 12, 24), keys=("symbol",), order="trade_date") -> DataFrame:
+    return Family(outputs=("obv",), pre=pre, frames=lambda w: {"obv": F.sum("_obv_t").over(running(w))})
+
+
+def bias_family(ns: Sequence[int] = (6, 12, 24)) -> Family:
     """``bias_n = 100 (close - ma_n) / ma_n``."""
-    w = _w(keys, order)
-    out = df.withColumns({f"_ma{n}": full(F.avg(_c("close")), _c("close"), w, n) for n in ns})
-    out = out.withColumns({f"bias_{n}": 100 * ratio(_c("close") - F.col(f"_ma{n}"), F.col(f"_ma{n}")) for n in ns})
-    return out.drop(*[f"_ma{n}" for n in ns])
+    return Family(
+        outputs=tuple(f"bias_{n}" for n in ns),
+        frames=lambda w: {f"_bias_ma{n}": full(F.avg("close"), "close", w, n) for n in ns},
+        post=lambda: [(f"bias_{n}", 100 * ratio(_c("close") - _c(f"_bias_ma{n}"), _c(f"_bias_ma{n}"))) for n in ns],
+    )
 
 
-def add_price_position(df: DataFrame, ns: Sequence[int] = (10, 20, 60), keys=("symbol",), order="trade_date") -> DataFrame:
+def price_position_family(ns: Sequence[int] = (10, 20, 60)) -> Family:
     """``price_position_n = (close - LL) / (HH - LL)``; NULL on a zero range."""
-    w = _w(keys, order)
-    cols = {}
-    for n in ns:
-        frame = trailing(w, n)
-        ok = (F.count(_c("high")).over(frame) == n) & (F.count(_c("low")).over(frame) == n)
-        hh = F.max(_c("high")).over(frame)
-        ll = F.min(_c("low")).over(frame)
-        cols[f"price_position_{n}"] = F.when(ok, ratio(_c("close") - ll, hh - ll))
-    return df.withColumns(cols)
 
+    def frames(w: WindowSpec) -> dict[str, Column]:
+        cols = {}
+        for n in ns:
+            frame = trailing(w, n)
+            ok = (F.count("high").over(frame) == n) & (F.count("low").over(frame) == n)
+            hh, ll = F.max("high").over(frame), F.min("low").over(frame)
+            cols[f"price_position_{n}"] = F.when(ok, ratio(_c("close") - ll, hh - ll))
+        return cols
+
+    return Family(outputs=tuple(f"price_position_{n}" for n in ns), frames=frames)
 
-def add_opening_gap(df: DataFrame, keys=("symbol",), order="trade_date") -> DataFrame:
+
+def opening_gap_family() -> Family:
     """``gap = open - prev close``; ``gap_ratio = gap / prev close``."""
-    w = _w(keys, order)
-    pc = F.lag(_c("close")).over(w)
-    out = df.withColumn("_pc", pc)
-    out = out.withColumns({"gap": _c("open") - F.col("_pc"), "gap_ratio": ratio(_c("open") - F.col("_pc"), F.col("_pc"))})
-    return out.drop("_pc")
+    return Family(
+        outputs=("gap", "gap_ratio"),
+        frames=lambda w: {"_gap_pc": F.lag("close").over(w)},
+        post=lambda: [
+            ("gap", _c("open") - _c("_gap_pc")),
+            ("gap_ratio", ratio(_c("open") - _c("_gap_pc"), _c("_gap_pc"))),
+        ],
+    )
 
 
-def add_amplitude(df: DataFrame, n: int = 20, keys=("symbol",), order="trade_date") -> DataFrame:
+def amplitude_family(n: int = 20) -> Family:
     """``amplitude = (high - low) / close``, its n-row mean and their ratio."""
-    w = _w(keys, order)
-    out = df.withColumn("amplitude", ratio(_c("high") - _c("low"), _c("close")))
-    out = out.withColumn("amplitude_ma", full(F.avg("amplitude"), "amplitude", w, n))
-    return out.withColumn("amplitude_ratio", ratio(F.col("amplitude"), F.col("amplitude_ma")))
+    return Family(
+        outputs=("amplitude", "amplitude_ma", "amplitude_ratio"),
+        pre=lambda w: {"amplitude": ratio(_c("high") - _c("low"), _c("close"))},
+        frames=lambda w: {"amplitude_ma": full(F.avg("amplitude"), "amplitude", w, n)},
+        post=lambda: [("amplitude_ratio", ratio(_c("amplitude"), _c("amplitude_ma")))],
+    )
 
 
-def add_rolling_sharpe(df: DataFrame, ns: Sequence[int] = (20, 60), periods: int = 252, keys=("symbol",), order="trade_date") -> DataFrame:
+def rolling_sharpe_family(ns: Sequence[int] = (20, 60), periods: int = 252) -> Family:
     """``rolling_sharpe_n = sqrt(252) mean(r) / sample std(r)`` over n rows, no risk-free rate."""
-    w = _w(keys, order)
-    out = df.withColumn("_r", _daily_return(w))
-    out = out.withColumns(
-        {
-            f"rolling_sharpe_{n}": math.sqrt(periods)
-            * ratio(full(F.avg("_r"), "_r", w, n), full(F.stddev_samp("_r"), "_r", w, n))
-            for n in ns
-        }
+    return Family(
+        outputs=tuple(f"rolling_sharpe_{n}" for n in ns),
+        pre=_returns_pre,
+        frames=lambda w: {
+            **{f"_rs_m{n}": full(F.avg("_r"), "_r", w, n) for n in ns},
+            **{f"_rs_s{n}": full(F.stddev_samp("_r"), "_r", w, n) for n in ns},
+        },
+        post=lambda: [(f"rolling_sharpe_{n}", math.sqrt(periods) * ratio(_c(f"_rs_m{n}"), _c(f"_rs_s{n}"))) for n in ns],
     )
-    return out.drop("_r")
 
 
-def add_rolling_moments(df: DataFrame, n: int = 20, keys=("symbol",), order="trade_date") -> DataFrame:
+def rolling_moments_family(n: int = 20) -> Family:
     """Bias-corrected skewness and excess kurtosis of the last n daily returns.
 
     Spark's ``skewness``/``kurtosis`` are the population moments ``g1``, ``g2``;
     the sample estimators are ``G1 = g1 sqrt(n(n-1)) / (n-2)`` and
     ``G2 = ((n+1) g2 + 6)(n-1) / ((n-2)(n-3))``. A constant frame gives 0 and -3.
     """
-    w = _w(keys, order)
-    frame = trailing(w, n)
-    out = df.withColumn("_r", _daily_return(w))
-    ok = F.count("_r").over(frame) == n
-    flat = F.max("_r").over(frame) == F.min("_r").over(frame)
-    g1 = F.skewness("_r").over(frame)
-    g2 = F.kurtosis("_r").over(frame)
-    skew = g1 * (math.sqrt(n * (n - 1)) / (n - 2))
-    kurt = ((n + 1) * g2 + 6) * ((n - 1) / ((n - 2) * (n - 3)))
-    out = out.withColumns(
-        {
-            f"skew_{n}": F.when(ok, F.when(flat, F.lit(0.0)).otherwise(skew)),
-            f"kurt_{n}": F.when(ok, F.when(flat, F.lit(-3.0)).otherwise(kurt)),
+
+    def frames(w: WindowSpec) -> dict[str, Column]:
+        frame = trailing(w, n)
+        return {
+            "_rm_ok": F.count("_r").over(frame) == n,
+            "_rm_flat": F.max("_r").over(frame) == F.min("_r").over(frame),
+            "_rm_g1": F.skewness("_r").over(frame),
+            "_rm_g2": F.kurtosis("_r").over(frame),
         }
-    )
-    return out.drop("_r")
 
+    def post() -> list[tuple[str, Column]]:
+        skew = _c("_rm_g1") * (math.sqrt(n * (n - 1)) / (n - 2))
+        kurt = ((n + 1) * _c("_rm_g2") + 6) * ((n - 1) / ((n - 2) * (n - 3)))
+        return [
+            (f"skew_{n}", F.when(_c("_rm_ok"), F.when(_c("_rm_flat"), F.lit(0.0)).otherwise(skew))),
+            (f"kurt_{n}", F.when(_c("_rm_ok"), F.when(_c("_rm_flat"), F.lit(-3.0)).otherwise(kurt))),
+        ]
+
+    return Family(outputs=(f"skew_{n}", f"kurt_{n}"), pre=_returns_pre, frames=frames, post=post)
 
-def add_rsi_simple(df: DataFrame, n: int = 14, keys=("symbol",), order="trade_date", name: str = "rsi_simple") -> DataFrame:
+
+def rsi_simple_family(n: int = 14, name: str = "rsi_simple") -> Family:
     """RSI from plain n-row means of gains and losses; the first difference counts as 0.
 
     100 with gains only; NULL when the frame is flat.
     """
-    w = _w(keys, order)
-    delta = F.when(F.row_number().over(w) == 1, F.lit(0.0)).otherwise(_c("close") - F.lag(_c("close")).over(w))
-    out = df.withColumn("_d", delta)
-    out = out.withColumns({"_g": positive_part(F.col("_d")), "_l": positive_part(-F.col("_d"))})
-    g = full(F.avg("_g"), "_d", w, n)
-    lo = full(F.avg("_l"), "_d", w, n)
-    out = out.withColumns({"_G": g, "_L": lo})
-    out = out.withColumn(name, 100 * ratio(F.col("_G"), F.col("_G") + F.col("_L")))
-    return out.drop("_d", "_g", "_l", "_G", "_L")
+
+    def pre(w: WindowSpec) -> dict[str, Column]:
+        delta = F.when(F.row_number().over(w) == 1, F.lit(0.0)).otherwise(_c("close") - F.lag("close").over(w))
+        return {"_rsi_d": delta, "_rsi_g": positive_part(delta), "_rsi_l": positive_part(-delta)}
+
+    return Family(
+        outputs=(name,),
+        pre=pre,
+        frames=lambda w: {"_rsi_G": full(F.avg("_rsi_g"), "_rsi_d", w, n), "_rsi_L": full(F.avg("_rsi_l"), "_rsi_d", w, n)},
+        post=lambda: [(name, 100 * ratio(_c("_rsi_G"), _c("_rsi_G") + _c("_rsi_L")))],
+    )
+
+
+def _single(family_fn):
+    def op(df: DataFrame, *args, keys=("symbol",), order="trade_date", **kwargs) -> DataFrame:
+        return add_families(df, [family_fn(*args, **kwargs)], keys, order)
+
+    op.__doc__ = family_fn.__doc__
+    return op
+
+
+add_period_returns = _single(period_returns_family)
+add_moving_averages = _single(moving_average_family)
+add_volatility = _single(volatility_family)
+add_bollinger = _single(bollinger_family)
+add_momentum = _single(momentum_family)
+add_volume_factors = _single(volume_family)
+add_cci = _single(cci_family)
+add_williams_r = _single(williams_family)
+add_obv = _single(obv_family)
+add_bias = _single(bias_family)
+add_price_position = _single(price_position_family)
+add_opening_gap = _single(opening_gap_family)
+add_amplitude = _single(amplitude_family)
+add_rolling_sharpe = _single(rolling_sharpe_family)
+add_rolling_moments = _single(rolling_moments_family)
+add_rsi_simple = _single(rsi_simple_family)
+
+# The window families of the factor table, in output order.
+TABLE_FAMILIES = (
+    period_returns_family,
+    moving_average_family,
+    volatility_family,
+    bollinger_family,
+    momentum_family,
+    volume_family,
+    cci_family,
+    williams_family,
+    obv_family,
+    bias_family,
+    price_position_family,
+    opening_gap_family,
+    amplitude_family,
+    rolling_sharpe_family,
+    rolling_moments_family,
+)
