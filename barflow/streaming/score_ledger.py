@@ -1,9 +1,10 @@
 """Model probabilities as a stream, kept as running report-ledger equity per model and symbol.
 
 Each micro-batch is first upserted into a settled score table (latest
-``scored_at`` per key, ties to the larger ``score_id``), partitioned by model.
-The ledgers of the models the batch touched are then recomputed from that
-table and the settled bar returns, and their summary partitions replaced. A
+``scored_at`` per key, ties to the larger ``score_id``), partitioned by model
+and trade month, rewriting only the months the batch touches. The ledgers of
+the (model, symbol) series the batch touched are then replayed from that
+table and the settled bar returns; the other series keep their summary rows. A
 late re-score therefore revises equity, and a replayed batch leaves both
 tables as they were: nothing is counted twice.
 """
@@ -21,23 +22,48 @@ from barflow.session import checkpoint_root
 from barflow.sources.delivery_table import table_exists
 
 SCORE_VALUES = ("score_id", "pred_prob", "scored_at")
+SUMMARY_COLUMNS = ("model_tag", "symbol", "last_date", "days", "equity")
 
 
-def upsert_scores(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Merge raw score rows into the settled score table; returns the touched model tags."""
+def _month(col: str = "trade_date"):
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
+def upsert_scores(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame | None:
+    """Merge raw score rows into the settled score table; returns the touched (model_tag, symbol) series.
+
+    The table is partitioned by model and trade month, and a batch rewrites
+    only the (model, month) partitions it touches. Returns None for an empty batch.
+    """
     checkpoint_root(spark)
-    incoming = batch.select(*SCORE_KEY, *SCORE_VALUES)
-    touched = incoming.select("model_tag").distinct()
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).join(touched, on="model_tag", how="left_semi")
-        rows = stored.select(*SCORE_KEY, *SCORE_VALUES).unionByName(incoming)
-    else:
+    incoming = batch.select(*SCORE_KEY, *SCORE_VALUES).withColumn("month", _month()).persist()
+    try:
+        # (model, month) pairs are bounded by models times the calendar, so
+        # listing them on the driver is cheap and prunes the scan by partition.
+        touched = [tuple(r) for r in incoming.select("model_tag", "month").distinct().collect()]
+        if not touched:
+            return None
         rows = incoming
-    latest = F.max_by(F.struct(*SCORE_VALUES), F.struct("scored_at", "score_id")).alias("_v")
-    merged = rows.groupBy(*SCORE_KEY).agg(latest).select(*SCORE_KEY, *[F.col(f"_v.{c}").alias(c) for c in SCORE_VALUES])
-    staged = merged.checkpoint()
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_tag").parquet(path)
-    return touched.checkpoint()
+        if table_exists(spark, path):
+            stored = (
+                spark.read.parquet(path)
+                .filter(F.col("model_tag").isin(sorted({t for t, _ in touched})) & F.col("month").isin(sorted({m for _, m in touched})))
+                .join(spark.createDataFrame(touched, "model_tag string, month string"), on=["model_tag", "month"], how="left_semi")
+            )
+            rows = stored.select(*SCORE_KEY, *SCORE_VALUES, "month").unionByName(incoming)
+        latest = F.max_by(F.struct(*SCORE_VALUES), F.struct("scored_at", "score_id")).alias("_v")
+        merged = rows.groupBy(*SCORE_KEY).agg(latest).select(*SCORE_KEY, *[F.col(f"_v.{c}").alias(c) for c in SCORE_VALUES])
+        staged = merged.withColumn("month", _month()).checkpoint()
+        (
+            staged.hint("rebalance", "model_tag", "month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("model_tag", "month")
+            .parquet(path)
+        )
+        return incoming.select("model_tag", "symbol").distinct().checkpoint()
+    finally:
+        incoming.unpersist()
 
 
 def equity_summary(scores: DataFrame, bar_returns: DataFrame) -> DataFrame:
@@ -52,10 +78,30 @@ def equity_summary(scores: DataFrame, bar_returns: DataFrame) -> DataFrame:
     )
 
 
-def refresh_summary(spark: SparkSession, scores_path: str, touched: DataFrame, bar_returns: DataFrame, summary_path: str) -> None:
-    scores = spark.read.parquet(scores_path).join(touched, on="model_tag", how="left_semi")
-    summary = equity_summary(scores, bar_returns).checkpoint()
-    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_tag").parquet(summary_path)
+def refresh_summary(spark: SparkSession, scores_path: str, series: DataFrame, bar_returns: DataFrame, summary_path: str) -> None:
+    """Recompute the equity of the touched series from their whole settled history; keep the other series' rows.
+
+    A late re-score can change any later day's equity, so a touched series is
+    replayed in full; series the batch did not touch are carried over as stored.
+    """
+    models = sorted(r[0] for r in series.select("model_tag").distinct().collect())
+    scores = (
+        spark.read.parquet(scores_path)
+        .filter(F.col("model_tag").isin(models))
+        .join(series, on=["model_tag", "symbol"], how="left_semi")
+        .select(*SCORE_KEY, *SCORE_VALUES)
+    )
+    summary = equity_summary(scores, bar_returns)
+    if table_exists(spark, summary_path):
+        kept = (
+            spark.read.parquet(summary_path)
+            .filter(F.col("model_tag").isin(models))
+            .join(series, on=["model_tag", "symbol"], how="left_anti")
+            .select(*SUMMARY_COLUMNS)
+        )
+        summary = kept.unionByName(summary.select(*SUMMARY_COLUMNS))
+    staged = summary.checkpoint()
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_tag").parquet(summary_path)
 
 
 def score_ledger_stream(
@@ -65,8 +111,9 @@ def score_ledger_stream(
 
     def on_batch(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
-        touched = upsert_scores(spark, batch, scores_path)
-        refresh_summary(spark, scores_path, touched, bar_returns, summary_path)
+        series = upsert_scores(spark, batch, scores_path)
+        if series is not None:
+            refresh_summary(spark, scores_path, series, bar_returns, summary_path)
 
     return (
         scores.writeStream.foreachBatch(on_batch)
