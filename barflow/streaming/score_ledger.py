@@ -2,11 +2,14 @@
 
 Each micro-batch is first upserted into a settled score table (latest
 ``scored_at`` per key, ties to the larger ``score_id``), partitioned by model
-and trade month, rewriting only the months the batch touches. The ledgers of
-the (model, symbol) series the batch touched are then replayed from that
-table and the settled bar returns; the other series keep their summary rows. A
-late re-score therefore revises equity, and a replayed batch leaves both
-tables as they were: nothing is counted twice.
+and trade month, rewriting only the months the batch touches. The equity of
+each (model, symbol) series the batch touched is then brought up to date: a
+series that only gains later days is extended from its stored equity, any
+other is replayed from the settled table and the bar returns; series the
+batch did not touch keep their summary rows. A late re-score therefore
+revises equity, and a replayed batch leaves both tables as they were: its
+days are not after the stored last day, so its series are replayed, and
+nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ def _month(col: str = "trade_date"):
 
 
 def upsert_scores(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame | None:
-    """Merge raw score rows into the settled score table; returns the touched (model_tag, symbol) series.
+    """Merge raw score rows into the settled score table; returns the touched series and their earliest batch date.
 
     The table is partitioned by model and trade month, and a batch rewrites
     only the (model, month) partitions it touches. Returns None for an empty batch.
@@ -61,7 +64,7 @@ def upsert_scores(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame
             .partitionBy("model_tag", "month")
             .parquet(path)
         )
-        return incoming.select("model_tag", "symbol").distinct().checkpoint()
+        return incoming.groupBy("model_tag", "symbol").agg(F.min("trade_date").alias("first_date")).checkpoint()
     finally:
         incoming.unpersist()
 
@@ -78,30 +81,56 @@ def equity_summary(scores: DataFrame, bar_returns: DataFrame) -> DataFrame:
     )
 
 
+def _extended(scores: DataFrame, bar_returns: DataFrame, extend: DataFrame) -> DataFrame:
+    """Summary rows of series whose batch only adds days after their stored ``last_date``.
+
+    The ledger is rerun from the stored last day on: that day only seeds the
+    one-day position lag (its own row has no earlier position and drops out),
+    and the later days' growth multiplies the stored equity.
+    """
+    keys = ["model_tag", "symbol"]
+    since = scores.join(extend.select(*keys, "_last"), on=keys, how="inner").filter(F.col("trade_date") >= F.col("_last"))
+    since = since.select(*SCORE_KEY, *SCORE_VALUES).withColumn("pred_prob", valid_probability("pred_prob"))
+    led = lg.report_ledger(since.join(bar_returns, on=["symbol", "trade_date"], how="inner"))
+    growth = led.groupBy(*keys).agg(
+        F.max("trade_date").alias("_new_last"),
+        F.count(F.lit(1)).alias("_new_days"),
+        F.product(1 + F.col("strategy_return")).alias("_growth"),
+    )
+    out = extend.join(growth, on=keys, how="left")
+    return out.select(
+        *keys,
+        F.coalesce("_new_last", "_last").alias("last_date"),
+        (F.col("_days") + F.coalesce(F.col("_new_days"), F.lit(0))).alias("days"),
+        (F.col("_equity") * F.coalesce(F.col("_growth"), F.lit(1.0))).alias("equity"),
+    )
+
+
 def refresh_summary(spark: SparkSession, scores_path: str, series: DataFrame, bar_returns: DataFrame, summary_path: str) -> None:
-    """Recompute the equity of the touched series from their whole settled history; keep the other series' rows.
+    """Bring the touched series' equity up to date; keep the other series' rows.
 
-    A late re-score can change any later day's equity, so a touched series is
-    replayed in full; series the batch did not touch are carried over as stored.
+    A series whose batch only adds days after its stored last day is extended
+    from its stored equity. Any other touched series (new, or with a re-score
+    of an earlier day, which can change every later day's equity) is replayed
+    from its whole settled history.
     """
+    keys = ["model_tag", "symbol"]
     models = sorted(r[0] for r in series.select("model_tag").distinct().collect())
-    scores = (
-        spark.read.parquet(scores_path)
-        .filter(F.col("model_tag").isin(models))
-        .join(series, on=["model_tag", "symbol"], how="left_semi")
-        .select(*SCORE_KEY, *SCORE_VALUES)
-    )
-    summary = equity_summary(scores, bar_returns)
-    if table_exists(spark, summary_path):
-        kept = (
-            spark.read.parquet(summary_path)
-            .filter(F.col("model_tag").isin(models))
-            .join(series, on=["model_tag", "symbol"], how="left_anti")
-            .select(*SUMMARY_COLUMNS)
-        )
-        summary = kept.unionByName(summary.select(*SUMMARY_COLUMNS))
-    staged = summary.checkpoint()
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_tag").parquet(summary_path)
+    scores = spark.read.parquet(scores_path).filter(F.col("model_tag").isin(models)).select(*SCORE_KEY, *SCORE_VALUES)
+    if not table_exists(spark, summary_path):
+        summary = equity_summary(scores.join(series.select(*keys), on=keys, how="left_semi"), bar_returns)
+    else:
+        stored = spark.read.parquet(summary_path).filter(F.col("model_tag").isin(models)).select(*SUMMARY_COLUMNS)
+        state = stored.select(*keys, F.col("last_date").alias("_last"), F.col("days").alias("_days"), F.col("equity").alias("_equity"))
+        staged = series.join(state, on=keys, how="left")
+        appends = F.col("_last").isNotNull() & (F.col("first_date") > F.col("_last"))
+        replay = staged.filter(~appends).select(*keys)
+        extended = _extended(scores, bar_returns, staged.filter(appends))
+        replayed = equity_summary(scores.join(replay, on=keys, how="left_semi"), bar_returns)
+        kept = stored.join(series.select(*keys), on=keys, how="left_anti")
+        summary = kept.unionByName(replayed.select(*SUMMARY_COLUMNS)).unionByName(extended.select(*SUMMARY_COLUMNS))
+    staged_out = summary.select(*SUMMARY_COLUMNS).checkpoint()
+    staged_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_tag").parquet(summary_path)
 
 
 def score_ledger_stream(

@@ -1,4 +1,4 @@
-"""The score stream's running equity equals a plain Python ledger over the settled scores, across a restart."""
+"""The score stream's running equity equals a plain Python ledger over the settled scores, across restarts and a re-sent file."""
 
 from __future__ import annotations
 
@@ -73,8 +73,18 @@ def test_stream_matches_python_ledger_across_restart(spark):
     stream = sl.read_scores_stream(spark, folder, spark.createDataFrame([], SCHEMA).schema)
     sl.score_ledger_stream(stream, bars, scores, summary, checkpoint).awaitTermination()
 
-    got = {(r.model_tag, r.symbol): (r.last_date, r.days, r.equity) for r in sl.read_summary(spark, summary).collect()}
     want = _expected(first + second, returns)
+    _assert_summary(sl.read_summary(spark, summary).collect(), want)
+
+    # The whole second delivery arrives again as a new file: nothing changes.
+    spark.createDataFrame(second, SCHEMA).coalesce(1).write.parquet(f"{folder}/part=3")
+    stream = sl.read_scores_stream(spark, folder, spark.createDataFrame([], SCHEMA).schema)
+    sl.score_ledger_stream(stream, bars, scores, summary, checkpoint).awaitTermination()
+    _assert_summary(sl.read_summary(spark, summary).collect(), want)
+
+
+def _assert_summary(rows, want):
+    got = {(r.model_tag, r.symbol): (r.last_date, r.days, r.equity) for r in rows}
     assert set(got) == set(want)
     for key, (last, days, equity) in want.items():
         assert got[key][:2] == (last, days)
