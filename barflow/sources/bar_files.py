@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions import finite
+from barflow.session import checkpoint_root
 from barflow.sources.tables import BOM
 
 # File-name suffixes of bar files, in priority order (``_data.csv`` is tested before ``.csv``).
@@ -95,9 +96,17 @@ def _decode_first(encodings: Sequence[str]):
 
 
 def decode_files(files: DataFrame, encodings: Sequence[str] = ENCODINGS) -> DataFrame:
-    """Add ``text`` (a leading byte-order mark dropped) and ``encoding``; both NULL when nothing decodes."""
+    """Add ``text`` (a leading byte-order mark dropped) and ``encoding``; both NULL when nothing decodes.
+
+    The decoded rows are checkpointed to the shared checkpoint folder: header
+    detection, typed rows and the rejection report all read them, and without
+    the cut each of those branches would scan the raw bytes and run the Python
+    decoder again.
+    """
+    checkpoint_root(files.sparkSession)
     decoded = files.withColumn("_d", _decode_first(tuple(encodings))(F.col("content")))
-    return decoded.drop("content").withColumns({"text": F.col("_d.text"), "encoding": F.col("_d.encoding")}).drop("_d")
+    decoded = decoded.drop("content").withColumns({"text": F.col("_d.text"), "encoding": F.col("_d.encoding")}).drop("_d")
+    return decoded.checkpoint()
 
 
 def file_lines(decoded: DataFrame, keep: Sequence[str] = ("file_id", "symbol", "path")) -> DataFrame:
