@@ -13,7 +13,7 @@ from barflow.operators.cleaning import clean_bars, clean_vendor_bars, filter_dat
 from barflow.session import checkpoint_root, work_path
 from barflow.sources import bar_files as bf
 from barflow.sources import vendor
-from barflow.sources.tables import BAR_SCHEMA, read_csv_table, read_table, write_csv_table
+from barflow.sources.tables import BAR_SCHEMA, read_csv_table, read_table, read_written, write_csv_table
 
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 
@@ -69,7 +69,7 @@ def load_local_bars(spark: SparkSession, root: str, start: str = "2020-01-01", e
     kept = filter_date_range(cleaned, start, end, col="date").select(*BAR_COLUMNS, "return")
     target = out or work_path(spark, "local_bars", fresh=True)
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(target)
-    return spark.read.parquet(target).select(*BAR_COLUMNS, "return")
+    return read_written(spark, target, kept.schema).select(*BAR_COLUMNS, "return")
 
 
 def vendor_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,7 @@ from barflow.operators import incremental as inc
 from barflow.operators.labels import date_positions
 from barflow.plans.inputs import primary_bars
 from barflow.session import work_path
+from barflow.sources.tables import read_written
 
 KEY = ("symbol", "trade_date")
 BAR = ("open", "high", "low", "close", "volume")
@@ -40,9 +41,11 @@ def incremental_factor_refresh(spark: SparkSession, root: str, cutoff: str | dat
     tail.write.mode("overwrite").parquet(f"{base}/tail/0")
 
     new_rows, next_state, next_tail = inc.refresh(
-        bars.filter(F.col("trade_date") > c_col), spark.read.parquet(f"{base}/state/0"), spark.read.parquet(f"{base}/tail/0")
+        bars.filter(F.col("trade_date") > c_col),
+        read_written(spark, f"{base}/state/0", state.schema),
+        read_written(spark, f"{base}/tail/0", tail.schema),
     )
     new_rows.write.mode("append").partitionBy("symbol").parquet(table_path)
     next_state.write.mode("overwrite").parquet(f"{base}/state/1")
     next_tail.write.mode("overwrite").parquet(f"{base}/tail/1")
-    return spark.read.parquet(table_path).select(*KEY, "ret_1d", "ma_60", "rsi", "atr", "macd", "kdj_k", "obv")
+    return read_written(spark, table_path, table.schema).select(*KEY, "ret_1d", "ma_60", "rsi", "atr", "macd", "kdj_k", "obv")

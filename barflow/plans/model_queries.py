@@ -21,6 +21,7 @@ from barflow.operators.cleaning import add_simple_return
 from barflow.operators.factor_table import FACTOR_COLUMNS, add_factors, drop_incomplete
 from barflow.plans.inputs import primary_bars
 from barflow.session import work_path
+from barflow.sources.tables import read_written
 
 FACTOR_TABLE_COLUMNS = ("symbol", "trade_date", "open", "high", "low", "close", "volume", "return")
 KEY = ("symbol", "trade_date")
@@ -62,16 +63,18 @@ def write_factor_table(df: DataFrame, path: str) -> None:
 def factor_table(spark: SparkSession, root: str) -> DataFrame:
     """The factor table for ``root``, built and written once, then read from the work folder."""
     path = work_path(spark, "factors", input_fingerprint(spark, root, ["price_bars"]))
+    computed = compute_factor_table(spark, root)
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_factor_table(compute_factor_table(spark, root), path)
-    return spark.read.parquet(path).select(*FACTOR_TABLE_COLUMNS, *FACTOR_COLUMNS)
+        write_factor_table(computed, path)
+    return read_written(spark, path, computed.schema).select(*FACTOR_TABLE_COLUMNS, *FACTOR_COLUMNS)
 
 
 def build_factor_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Compute the 52 factors per symbol, drop incomplete rows, and write the table partitioned by symbol."""
     target = out or work_path(spark, "factor_table", fresh=True)
-    write_factor_table(compute_factor_table(spark, root), target)
-    table = spark.read.parquet(target)
+    computed = compute_factor_table(spark, root)
+    write_factor_table(computed, target)
+    table = read_written(spark, target, computed.schema)
     return table.select(*FACTOR_TABLE_COLUMNS, "ret_1d", "ma_5", "rsi", "macd", "kdj_k", "kurt_20")
 
 
@@ -138,7 +141,7 @@ def export_signals(spark: SparkSession, root: str, threshold: float = 0.55, out:
     signals = lg.threshold_signal(scored, threshold)
     target = out or work_path(spark, "signals", fresh=True)
     signals.write.mode("overwrite").partitionBy("symbol").parquet(target)
-    table = spark.read.parquet(target)
+    table = read_written(spark, target, signals.schema)
     return table.select(*KEY, "close", "pred_prob", "pred_signal")
 
 

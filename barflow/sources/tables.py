@@ -32,6 +32,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back a Parquet table this run wrote, with the schema it was written with.
+
+    An explicit schema lets a table that came out empty (every row filtered
+    away) read back as an empty frame instead of failing schema inference.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_csv_table(df: DataFrame, path: str, partition_by: str | None = "symbol") -> None:
     """Write a headed UTF-8 CSV with a byte-order mark, replacing only the partitions written.
 

@@ -26,6 +26,7 @@ from barflow.sources.delivery_table import table_exists
 
 SCORE_VALUES = ("score_id", "pred_prob", "scored_at")
 SUMMARY_COLUMNS = ("model_tag", "symbol", "last_date", "days", "equity")
+SUMMARY_SCHEMA = "model_tag string, symbol string, last_date date, days bigint, equity double"
 
 
 def _month(col: str = "trade_date"):
@@ -120,7 +121,7 @@ def refresh_summary(spark: SparkSession, scores_path: str, series: DataFrame, ba
     if not table_exists(spark, summary_path):
         summary = equity_summary(scores.join(series.select(*keys), on=keys, how="left_semi"), bar_returns)
     else:
-        stored = spark.read.parquet(summary_path).filter(F.col("model_tag").isin(models)).select(*SUMMARY_COLUMNS)
+        stored = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path).filter(F.col("model_tag").isin(models)).select(*SUMMARY_COLUMNS)
         state = stored.select(*keys, F.col("last_date").alias("_last"), F.col("days").alias("_days"), F.col("equity").alias("_equity"))
         staged = series.join(state, on=keys, how="left")
         appends = F.col("_last").isNotNull() & (F.col("first_date") > F.col("_last"))
@@ -158,4 +159,4 @@ def read_scores_stream(spark: SparkSession, folder: str, schema: T.StructType, f
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    return spark.read.parquet(summary_path).select("model_tag", "symbol", "last_date", "days", "equity")
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path).select(*SUMMARY_COLUMNS)
