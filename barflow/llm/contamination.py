@@ -53,15 +53,20 @@ def _runs(marks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[0], (marks > 0).astype(np.int8), [0]])))
 
 
+def _automaton(windows: dict[str, tuple[int, list[str]]]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for key, value in windows.items():
+        automaton.add_word(key, value)
+    if len(automaton):
+        automaton.make_automaton()
+    return automaton
+
+
 def _scan(windows):
     """Add the words and items found by one automaton to those of earlier passes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ahocorasick.Automaton()
-        for key, value in windows.value.items():
-            automaton.add_word(key, value)
-        if len(automaton):
-            automaton.make_automaton()
+        automaton = _automaton(windows.value)
         for part in slices(batches):
             data, offsets = flat_bytes(part.column("text"))
             body, counts, runs, items, spans = data.tobytes(), [], [], [], []
@@ -124,6 +129,31 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, length: int =
     return rows
 
 
+def _clean(windows):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = _automaton(windows.value)
+        for part in slices(batches):
+            data, offsets = flat_bytes(part.column("text"))
+            body, clean = data.tobytes(), []
+            for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                plain = b" " + b" ".join(normalised(body[start:end])) + b" "
+                clean.append(not len(automaton) or next(automaton.iter(plain.decode("latin-1")), None) is None)
+            yield part.filter(pa.array(clean, pa.bool_()))
+
+    return run
+
+
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """The rows of ``documents`` that quote no window of a benchmark item, with all their columns.
+
+    Null and empty texts quote nothing and stay.
+    """
+    spark = documents.sparkSession
+    for block in _blocks(benchmark):
+        documents = documents.mapInArrow(_clean(spark.sparkContext.broadcast(item_windows(block, length))), documents.schema)
+    return documents
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document stand in 10-word windows of benchmark items, and which items they are."""
     found = find_contamination(read_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -8,7 +8,6 @@ they are told apart by shape first.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.storage import read_documents
 from barflow.llm.text_arrays import slices
-from barflow.llm.tokens import read_ranks
+from barflow.llm.tokens import parse_ranks, read_ranks
 
 #: Kinds of spans in the order that equal starts are listed in.
 KINDS = ("assign", "access", "hex", "random")
@@ -41,10 +40,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 @lru_cache(1)
 def _tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    import base64
-
-    table = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=parse_ranks(ranks), special_tokens={})
 
 
 def known_shapes(text: str) -> list[tuple[int, int, int]]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.storage import read_documents
+from barflow.llm.storage import held_out, read_documents
 from barflow.llm.text_arrays import flat_bytes, mix, slices
 
 #: N-grams in a profile, and in the list of a text.
@@ -104,23 +104,36 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     return Profiles(languages, grams, ranks)
 
 
-def _predict(broadcast):
+def nearest_language(texts: pa.Array, profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each text's language, -1 if it has no letter or there are no profiles, and the score."""
+    languages, grams, ranks = profiles
+    owner, gram, _, rank = frequent_ngrams(texts)
+    listed = np.bincount(owner, minlength=len(texts))
+    distance = np.full((max(1, len(languages)), len(texts)), 1.0)
+    if len(grams):
+        at = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
+        known = grams[at] == gram
+        for i in range(len(languages)):
+            apart = np.where(known & (ranks[i, at] >= 0), np.abs(ranks[i, at] - rank), PROFILE_SIZE)
+            distance[i] = np.bincount(owner, apart, len(texts)) / np.maximum(1, listed * PROFILE_SIZE)
+    found = (listed > 0) & (len(languages) > 0)
+    return np.where(found, distance.argmin(0), -1), np.where(found, 1 - distance.min(0), 0.0)
+
+
+def _predict(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.array([*shared.value.languages, UNKNOWN], object)
+        for part in slices(batches):
+            best, score = nearest_language(part.column("text"), shared.value)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+
+    return run
+
+
+def _identified(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, grams, ranks = broadcast.value
         for part in slices(batches):
-            owner, gram, _, rank = frequent_ngrams(part.column("text"))
-            listed = np.bincount(owner, minlength=part.num_rows)
-            distance = np.full((max(1, len(languages)), part.num_rows), 1.0)
-            if len(grams):
-                at = np.minimum(np.searchsorted(grams, gram), len(grams) - 1)
-                known = grams[at] == gram
-                for i in range(len(languages)):
-                    apart = np.where(known & (ranks[i, at] >= 0), np.abs(ranks[i, at] - rank), PROFILE_SIZE)
-                    distance[i] = np.bincount(owner, apart, part.num_rows) / np.maximum(1, listed * PROFILE_SIZE)
-            best = distance.argmin(0)
-            names = [languages[b] if n and languages else UNKNOWN for b, n in zip(best.tolist(), listed.tolist())]
-            score = np.where(listed > 0, 1 - distance.min(0), 0.0)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+            yield part.filter(pa.array(nearest_language(part.column("text"), shared.value)[0] >= 0))
 
     return run
 
@@ -136,9 +149,16 @@ def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(_predict(shared), "doc_id long, lang_pred string, score double")
 
 
-def held_out() -> F.Column:
-    """True for the fifth of the documents that no model learns from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def keep_identified(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose language is told, with all their columns; null texts and those without a letter go.
+
+    Profiles are learned from the rows that name their language. Without any
+    such row nothing can be told and all rows stay.
+    """
+    profiles = learn_profiles(documents)
+    if not profiles.languages:
+        return documents
+    return documents.mapInArrow(_identified(documents.sparkSession.sparkContext.broadcast(profiles)), documents.schema)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

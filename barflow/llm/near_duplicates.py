@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.storage import read_documents, stored
-from barflow.llm.text_arrays import ALPHANUMERIC, LOWER, flat_bytes, mix, range_hashes, slices, window_hashes, words_of
+from barflow.llm.text_arrays import ALPHANUMERIC, LOWER, flat_bytes, lookup, mix, range_hashes, slices, window_hashes, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -44,7 +44,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Fewer than five words make one shingle, no words none and the hash 0.
     """
     data, offsets = flat_bytes(texts)
-    words = words_of(LOWER[data], offsets, ALPHANUMERIC)
+    words = words_of(lookup(LOWER, data), offsets, ALPHANUMERIC)
     hashes, at = window_hashes(words, SHINGLE_WORDS)
     text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(words.first))[at]
     whole = np.where(words.first[1:] > words.first[:-1], range_hashes(words.hashes, words.first[:-1], words.first[1:]), np.uint64(0))
@@ -210,6 +210,17 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
 
 
+def keep_one_of_each_class(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The row of ``documents`` with the smallest ``doc_id`` of each group of near duplicates, with all its columns.
+
+    Of rows that share a ``doc_id`` one stays. Rows with a null ``doc_id`` all stay.
+    """
+    classes = near_duplicate_classes(documents, similarity)
+    gone = classes.where("doc_id != class_id").select("doc_id").distinct()
+    left = documents.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return left.select(documents.columns).union(documents.where("doc_id is null"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicate_classes(read_documents(spark, root))

@@ -76,6 +76,11 @@ def byte_class(pattern_bytes: Iterable[int]) -> np.ndarray:
     return table
 
 
+def lookup(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of single bytes or truth values, several times as fast."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 #: Everything but space, tab, line feed, vertical tab, form feed and carriage return.
 NOT_SPACE = ~byte_class([0x20, *range(0x09, 0x0E)])
 #: Digits, letters and everything beyond ASCII.
@@ -85,6 +90,13 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 
+def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values of each text, 0 for an empty one."""
+    if not len(values):
+        return np.zeros(len(offsets) - 1, np.int64)
+    return np.where(offsets[1:] > offsets[:-1], np.add.reduceat(values, np.minimum(offsets[:-1], len(values) - 1), dtype=np.int64), 0)
+
+
 class Words(NamedTuple):
     """Words of several texts: byte range and hash of each, and the index of each text's first word (one more than texts)."""
 
@@ -96,7 +108,7 @@ class Words(NamedTuple):
 
 def words_of(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     """Maximal runs of the bytes marked in ``inside``; none crosses from one text into the next."""
-    marked = inside[data]
+    marked = lookup(inside, data)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)

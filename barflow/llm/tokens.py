@@ -71,11 +71,16 @@ def slice_starts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return start
 
 
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    """Id of every token of a ``.tiktoken`` file."""
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+
+
 class Vocabulary:
     """Ranks of a ``.tiktoken`` file: which neighbours merge, and the bytes of every id."""
 
     def __init__(self, ranks: bytes):
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+        self.ids = parse_ranks(ranks)
         tokens = sorted(self.ids, key=self.ids.get)
         self.single = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         pairs = {}
