@@ -4,15 +4,16 @@ Each document is a weighted set of five-word shingles. Improved consistent
 weighted sampling draws the same sample from two documents with a probability
 equal to their weighted Jaccard similarity; samples are banded into buckets,
 and a pair from one bucket counts only if its true similarity reaches the
-threshold. Within a bucket every document is compared with one representative,
-never with all others, and further rounds with other representatives go on
-until one links nothing new.
+threshold. Within a bucket every document is compared with a few heads, never
+with all others, and further turns with other heads go on until one links
+nothing new.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ FREQUENT_SHARE = 0.5
 PRIOR_DOCUMENTS = 1000
 #: Counters of a task's summary of frequent shingles. Shares are too low by S / COUNTERS at most, S shingles being the mean of a document.
 COUNTERS = 1 << 16
+#: Documents of a bucket that all its others are compared with at a time.
+HEADS = 3
 _ID_BITS = np.uint64(52)
 _ID = np.uint64((1 << 52) - 1)
 
@@ -171,6 +174,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = small.union(lowest).where("node > root").distinct()
 
 
+def _heads(members: DataFrame, turn: int) -> DataFrame:
+    """Up to ``HEADS`` documents that all others of a bucket are compared with.
+
+    At first the one that shares most buckets with others is among them: it is
+    likely what the others were copied from. The rest are picked by hashes
+    that change from turn to turn.
+    """
+    document = F.struct("id", "class")
+    orders = [F.xxhash64("id", F.lit(HEADS * turn + i)) for i in range(HEADS)]
+    if turn == 0:
+        orders[0] = F.struct(-F.col("company"), "id")
+    heads = F.array_distinct(F.array(*(F.min_by(document, order) for order in orders)))
+    return members.groupBy("bucket").agg(heads.alias("heads"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket", "heads")
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``documents``: doc_id and class_id, the smallest ``doc_id`` of its group of near duplicates.
 
@@ -192,20 +210,19 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     entries = stored(entries.join(shared, "bucket", "left_semi"), "bucket-entries")
     candidates = stored(texts.join(entries.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
-    groups, round_number = None, 0
-    links = copies
-    while True:
-        members = entries.withColumn("class", F.col("id")) if groups is None else entries.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "bucket", F.coalesce("root", "id").alias("class"))
-        order = F.xxhash64("id", F.lit(round_number))
-        heads = stored(members.groupBy("bucket").agg(F.min_by(F.struct("id", "class"), order).alias("head"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket", "head.*").toDF("bucket", "other", "other_class"), "bucket-heads")
-        pairs = members.join(heads, "bucket").where("class != other_class").select("id", "other").distinct()
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"))
+    central = entries.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("company"))
+    entries = stored(entries.join(central, "id"), "ranked-entries")
+    groups = connected_components(copies)
+    for turn in count():
+        members = entries.join(groups.toDF("id", "root"), "id", "left").select("id", "bucket", "company", F.coalesce("root", "id").alias("class"))
+        pairs = members.join(_heads(members, turn), "bucket").select("id", "class", F.explode("heads").alias("head"))
+        pairs = pairs.where("class != head.class").select("id", F.col("head.id").alias("other")).distinct()
         with_text = pairs.join(candidates, "id").join(candidates.toDF("other", "other_text"), "other").select("id", "other", "text", "other_text")
         found = stored(with_text.mapInArrow(_similar(discounts, similarity), "id long, other long").toDF("node", "root"), "similar-pairs")
-        if found.isEmpty() and groups is not None:
+        if found.isEmpty():
             break
-        links = links.union(found)
-        groups = connected_components(links)
-        links, round_number = groups, round_number + 1
+        groups = connected_components(groups.union(found))
     classes = documents.join(groups.toDF("doc_id", "root"), "doc_id", "left")
     return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
 
