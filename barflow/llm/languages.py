@@ -86,13 +86,13 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_profiles(labelled: DataFrame) -> Profiles:
     """Profiles from rows of text and lang; rows without a text or language are left out.
 
-    Of each language, ``SAMPLE_DOCUMENTS`` documents are used, picked by the
-    hash of their text. Only the profiles come to the driver.
+    Of each language, about ``SAMPLE_DOCUMENTS`` documents are used, picked by
+    the hash of their text; equal texts count once. Only the profiles come to
+    the driver.
     """
-    hashed = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("pick"))
-    by_pick = Window.partitionBy("lang").orderBy("pick")
-    picks = hashed.select("lang", "pick").distinct().withColumn("place", F.row_number().over(by_pick)).where(F.col("place") <= SAMPLE_DOCUMENTS)
-    sample = hashed.join(F.broadcast(picks.select("lang", "pick")), ["lang", "pick"]).dropDuplicates(["lang", "pick"])
+    labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
+    shares = labelled.groupBy("lang").agg((F.lit(SAMPLE_DOCUMENTS * 2.0**30) / F.count("*")).alias("share"))
+    sample = labelled.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share")).distinct()
     counts = sample.select("lang", "text").mapInArrow(_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PROFILE_SIZE).collect()

@@ -34,7 +34,7 @@ FREQUENT_SHARE = 0.5
 PRIOR_DOCUMENTS = 1000
 #: Counters of a task's summary of frequent shingles. Shares are too low by S / COUNTERS at most, S shingles being the mean of a document.
 COUNTERS = 1 << 16
-#: Documents of a bucket that all its others are compared with at a time.
+#: Documents of a bucket that all its others are compared with in the first turn.
 HEADS = 3
 _ID_BITS = np.uint64(52)
 _ID = np.uint64((1 << 52) - 1)
@@ -154,37 +154,32 @@ def _similar(discounts, threshold: float):
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest member (``root``) of every node's component but its own; ``links`` has node and root, in any order.
+    """The smallest member (``root``) of every node's component; ``links`` has node and root, in any order.
 
-    Alternates large and small stars: each node passes its smallest neighbour
-    to the others, by joins that can split a hot node.
+    Every node takes the smallest label around it, then that label's own
+    label, so long chains shrink by halves. Joins can split a hot node.
     """
-    links = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).where("node > root").distinct()
+    both = stored(links.union(links.select("root", "node")), "links")
+    labels = both.groupBy("node").agg(F.least("node", F.min("root")).alias("root"))
     while True:
-        links = stored(links, "links")
-        many = links.groupBy("node").count().where("count > 1")
-        chained = links.select("node").join(links.select(F.col("root").alias("node")), "node", "left_semi")
-        if many.select("node").union(chained).isEmpty():
-            return links
-        both = links.union(links.select("root", "node"))
-        lowest = stored(both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("low")), "lowest")
-        large = stored(both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct(), "large-stars")
-        lowest = stored(large.groupBy("node").agg(F.min("root").alias("low")), "lowest")
-        small = large.join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
-        links = small.union(lowest).where("node > root").distinct()
+        near = both.join(labels.toDF("root", "label"), "root").groupBy("node").agg(F.min("label").alias("label"))
+        lower = labels.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "label").alias("low"))
+        own = labels.toDF("low", "label")
+        labels = stored(lower.join(own, "low").select("node", F.least("low", "label").alias("root"), "old"), "labels")
+        if labels.where("root != old").isEmpty():
+            return labels.select("node", "root")
+        labels = labels.select("node", "root")
 
 
 def _heads(members: DataFrame, turn: int) -> DataFrame:
-    """Up to ``HEADS`` documents that all others of a bucket are compared with.
+    """Documents that all others of a bucket are compared with: ``HEADS`` at first, then one a turn.
 
-    At first the one that shares most buckets with others is among them: it is
-    likely what the others were copied from. The rest are picked by hashes
-    that change from turn to turn.
+    The first is the one that shares most buckets with others: it is likely
+    what they were copied from. The rest are picked by hashes that change from
+    turn to turn.
     """
     document = F.struct("id", "class")
-    orders = [F.xxhash64("id", F.lit(HEADS * turn + i)) for i in range(HEADS)]
-    if turn == 0:
-        orders[0] = F.struct(-F.col("company"), "id")
+    orders = [F.struct(-F.col("company"), "id"), *(F.xxhash64("id", F.lit(-i)) for i in range(1, HEADS))] if turn == 0 else [F.xxhash64("id", F.lit(turn))]
     heads = F.array_distinct(F.array(*(F.min_by(document, order) for order in orders)))
     return members.groupBy("bucket").agg(heads.alias("heads"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket", "heads")
 
@@ -213,11 +208,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"))
     central = entries.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("company"))
     entries = stored(entries.join(central, "id"), "ranked-entries")
-    groups = connected_components(copies)
+    groups = copies
     for turn in count():
         members = entries.join(groups.toDF("id", "root"), "id", "left").select("id", "bucket", "company", F.coalesce("root", "id").alias("class"))
         pairs = members.join(_heads(members, turn), "bucket").select("id", "class", F.explode("heads").alias("head"))
-        pairs = pairs.where("class != head.class").select("id", F.col("head.id").alias("other")).distinct()
+        pairs = stored(pairs.where("class != head.class").select("id", F.col("head.id").alias("other")).distinct(), "candidate-pairs")
         with_text = pairs.join(candidates, "id").join(candidates.toDF("other", "other_text"), "other").select("id", "other", "text", "other_text")
         found = stored(with_text.mapInArrow(_similar(discounts, similarity), "id long, other long").toDF("node", "root"), "similar-pairs")
         if found.isEmpty():
