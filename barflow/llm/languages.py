@@ -23,6 +23,8 @@ from barflow.llm.text_arrays import flat_bytes, mix, slices
 PROFILE_SIZE = 300
 #: Labelled documents of each language that a profile is learned from.
 SAMPLE_DOCUMENTS = 1000
+#: Languages that are told apart at most, the most frequent ones.
+MAX_LANGUAGES = 1000
 UNKNOWN = "und"
 _COUNT_LIMIT = (1 << 20) - 1
 
@@ -92,7 +94,8 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
     shares = labelled.groupBy("lang").agg((F.lit(SAMPLE_DOCUMENTS * 2.0**30) / F.count("*")).alias("share"))
-    sample = labelled.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share")).distinct()
+    # the number of languages bounds what is broadcast
+    sample = labelled.join(F.broadcast(shares.orderBy("share", "lang").limit(MAX_LANGUAGES)), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share")).distinct()
     counts = sample.select("lang", "text").mapInArrow(_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     rows = counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PROFILE_SIZE).collect()

@@ -148,7 +148,7 @@ def _similar(discounts, threshold: float):
             total = lambda keys, weights: np.bincount((keys >> _ID_BITS).astype(np.int64), weights, part.num_rows)
             common = total(both, np.minimum(left_w[i], right_w[j]))
             alike = common >= threshold * (total(left, left_w) + total(right, right_w) - common) - 1e-9
-            yield part.select(["id", "other"]).filter(pa.array(alike))
+            yield part.select(["class", "other_class"]).filter(pa.array(alike))
 
     return run
 
@@ -212,12 +212,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     for turn in count():
         members = entries.join(groups.toDF("id", "root"), "id", "left").select("id", "bucket", "company", F.coalesce("root", "id").alias("class"))
         pairs = members.join(_heads(members, turn), "bucket").select("id", "class", F.explode("heads").alias("head"))
-        pairs = stored(pairs.where("class != head.class").select("id", F.col("head.id").alias("other")).distinct(), "candidate-pairs")
-        with_text = pairs.join(candidates, "id").join(candidates.toDF("other", "other_text"), "other").select("id", "other", "text", "other_text")
-        found = stored(with_text.mapInArrow(_similar(discounts, similarity), "id long, other long").toDF("node", "root"), "similar-pairs")
+        pairs = stored(pairs.where("class != head.class").select("id", "class", F.col("head.id").alias("other"), F.col("head.class").alias("other_class")).distinct(), "candidate-pairs")
+        with_text = pairs.join(candidates, "id").join(candidates.toDF("other", "other_text"), "other").select("class", "other_class", "text", "other_text")
+        found = stored(with_text.mapInArrow(_similar(discounts, similarity), "class long, other_class long").toDF("node", "root").distinct(), "linked-classes")
         if found.isEmpty():
             break
-        groups = connected_components(groups.union(found))
+        merged = connected_components(found)
+        moved = groups.join(merged.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+        groups = stored(moved.union(merged.where("node != root")), "groups")
     classes = documents.join(groups.toDF("doc_id", "root"), "doc_id", "left")
     return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
 
