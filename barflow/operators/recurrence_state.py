@@ -4,7 +4,7 @@ An incremental refresh must continue RSI, ATR, MACD, KDJ and OBV from where
 the previous build stopped instead of replaying whole series. One small
 state row per series holds everything the recursions need: counters, the
 last valid close, partial seed sums, the smoothed values and the KDJ
-numerators and denominators. ``advance`` runs new rows of one series through
+averages and their weights. ``advance`` runs new rows of one series through
 that state and returns their outputs and the next state; it runs per series
 inside a grouped pandas pass, and new rows per refresh are few.
 """
@@ -33,9 +33,9 @@ STATE_FIELDS = (
     "ema_slow",
     "macd_sum",
     "signal",
-    "k_num",
+    "k",
     "k_den",
-    "d_num",
+    "d",
     "d_den",
     "obv",
     "prev_any_close",
@@ -52,7 +52,7 @@ OUTPUTS = ("rsi", "atr", "atr_ratio", "macd", "macd_signal", "macd_hist", "kdj_k
 def empty_state() -> dict:
     s = {f: math.nan for f in STATE_FIELDS}
     s.update(rows=0, valid_rows=0, gain_sum=0.0, loss_sum=0.0, tr_sum=0.0, slow_sum=0.0, fast_sum=0.0, macd_sum=0.0)
-    s.update(k_num=0.0, k_den=0.0, d_num=0.0, d_den=0.0)
+    s.update(k_den=0.0, d_den=0.0)
     return s
 
 
@@ -133,20 +133,16 @@ def advance(pdf: pd.DataFrame, state: dict, n: int = 14, fast: int = 12, slow: i
             s["prev_close"] = c
             s["valid_rows"] = vi + 1
 
-        x = rsvs[j]
-        if _nan(x):
-            s["k_num"] *= q
-            s["k_den"] *= q
-        else:
-            s["k_num"] = q * s["k_num"] + x
+        # A missing input leaves the averages as they are and only lowers their weight.
+        if not _nan(rsvs[j]):
+            s["k"] = rsvs[j] if s["k_den"] == 0 else (q * s["k_den"] * s["k"] + rsvs[j]) / (q * s["k_den"] + 1.0)
             s["k_den"] = q * s["k_den"] + 1.0
-        k = s["k_num"] / s["k_den"] if s["k_den"] > 0 else np.nan
-        if _nan(k):
-            s["d_num"] *= q
-            s["d_den"] *= q
         else:
-            s["d_num"] = q * s["d_num"] + k
+            s["k_den"] *= q
+        k = s["k"]
+        if not _nan(k):
+            s["d"] = k if s["d_den"] == 0 else (q * s["d_den"] * s["d"] + k) / (q * s["d_den"] + 1.0)
             s["d_den"] = q * s["d_den"] + 1.0
-        dd = s["d_num"] / s["d_den"] if s["d_den"] > 0 else np.nan
+        dd = s["d"]
         out["kdj_k"][j], out["kdj_d"][j], out["kdj_j"][j] = k, dd, 3 * k - 2 * dd
     return pd.DataFrame(out), s

@@ -1,13 +1,9 @@
 """Recursive indicators: Wilder RSI, average true range, MACD and KDJ.
 
 A window frame cannot read its own previous output, so these four run in one
-grouped pandas pass. To keep every group bounded however long a series grows,
-each series is cut into blocks of ``block_rows`` rows; a block also receives
-the ``warmup_rows`` rows before it, replays the recursions over them and then
-emits only its own rows. Every recursion here forgets its start at least as
-fast as ``(25/27)^k``, which is below ``1e-30`` after 1,000 rows, so a block
-started from an arbitrary state agrees with the exact series to the last bit
-that matters. The first block starts at row 0 and seeds exactly.
+grouped pandas pass over each whole series. A settled series has one row per
+trading day, about 250 a year, so a group stays small however much data
+arrives: a century of days is 25,000 rows.
 
 Seeds and recurrences, with ``i`` counting the bars that have high, low and
 close (other bars are skipped by RSI, ATR and MACD):
@@ -30,25 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions import full, ratio, running, series_window
-
-BLOCK_ROWS = 8192
-WARMUP_ROWS = 1024
+from barflow.functions import full, ratio, series_window
 
 OUTPUTS = ("rsi", "atr", "atr_ratio", "macd", "macd_signal", "macd_hist", "kdj_k", "kdj_d", "kdj_j")
 
 
-def _seeded_ewm(x: np.ndarray, alpha: float, seed_at: int, seed_from: int, exact: bool) -> np.ndarray:
-    """``y[i] = (1 - alpha) y[i-1] + alpha x[i]``; exact blocks seed ``y[seed_at] = mean(x[seed_from..seed_at])``."""
-    out = np.full(len(x), np.nan)
-    if exact:
-        if len(x) <= seed_at:
-            return out
-        z = x.astype(float).copy()
-        z[:seed_at] = np.nan
-        z[seed_at] = np.mean(x[seed_from : seed_at + 1])
-    else:
-        z = x.astype(float)
+def _seeded_ewm(x: np.ndarray, alpha: float, seed_at: int, seed_from: int) -> np.ndarray:
+    """``y[i] = (1 - alpha) y[i-1] + alpha x[i]`` from ``y[seed_at] = mean(x[seed_from..seed_at])``; NaN before."""
+    if len(x) <= seed_at:
+        return np.full(len(x), np.nan)
+    z = x.astype(float)
+    z[:seed_at] = np.nan
+    z[seed_at] = np.mean(x[seed_from : seed_at + 1])
     return pd.Series(z).ewm(alpha=alpha, adjust=False).mean().to_numpy()
 
 
@@ -57,21 +46,19 @@ def _adjusted_ewm(x: np.ndarray, q: float) -> np.ndarray:
     return pd.Series(x).ewm(alpha=1.0 - q, adjust=True, ignore_na=False).mean().to_numpy()
 
 
-def _block_indicators(
+def series_indicators(
     pdf: pd.DataFrame, passthrough: list[str], rsi_n: int, atr_n: int, fast: int, slow: int, signal: int, kdj_q: float
 ) -> pd.DataFrame:
+    """The nine outputs of one whole series, in the order of ``_i``."""
     pdf = pdf.sort_values("_i", kind="stable")
-    exact = bool(len(pdf)) and int(pdf["_vi"].min()) <= 0
     n_rows = len(pdf)
     res = {c: np.full(n_rows, np.nan) for c in OUTPUTS}
 
-    valid = pdf["_valid"].to_numpy(dtype=bool)
-    idx = np.flatnonzero(valid)
+    idx = np.flatnonzero(pdf[["high", "low", "close"]].notna().all(axis=1))
     if len(idx):
         c = pdf["close"].to_numpy(dtype=float)[idx]
         h = pdf["high"].to_numpy(dtype=float)[idx]
         lo = pdf["low"].to_numpy(dtype=float)[idx]
-        vi = pdf["_vi"].to_numpy()[idx]
         pc = np.concatenate([[np.nan], c[:-1]])
         d = c - pc
         gain = np.where(d > 0, d, 0.0)
@@ -80,40 +67,28 @@ def _block_indicators(
         tr = np.maximum.reduce([h - lo, np.abs(h - pc), np.abs(lo - pc)])
         tr[0] = np.nan
 
-        g = _seeded_ewm(gain, 1.0 / rsi_n, rsi_n, 1, exact)
-        ls = _seeded_ewm(loss, 1.0 / rsi_n, rsi_n, 1, exact)
+        g = _seeded_ewm(gain, 1.0 / rsi_n, rsi_n, 1)
+        ls = _seeded_ewm(loss, 1.0 / rsi_n, rsi_n, 1)
         tot = g + ls
         with np.errstate(invalid="ignore", divide="ignore"):
             rsi = np.where(tot == 0, 0.0, 100.0 * g / tot)
-        atr = _seeded_ewm(tr, 1.0 / atr_n, atr_n, 1, exact)
+        atr = _seeded_ewm(tr, 1.0 / atr_n, atr_n, 1)
         with np.errstate(invalid="ignore", divide="ignore"):
             atr_ratio = np.where(c == 0, np.nan, atr / c)
 
         seed = slow - 1
-        ema_slow = _seeded_ewm(c, 2.0 / (slow + 1), seed, 0, exact)
-        ema_fast = _seeded_ewm(c, 2.0 / (fast + 1), seed, seed - fast + 1, exact)
+        ema_slow = _seeded_ewm(c, 2.0 / (slow + 1), seed, 0)
+        ema_fast = _seeded_ewm(c, 2.0 / (fast + 1), seed, seed - fast + 1)
         macd_line = ema_fast - ema_slow
         sig_seed = seed + signal - 1
-        if exact:
-            macd_in = macd_line.copy()
-            macd_in[:seed] = np.nan
-            sig = np.full(len(c), np.nan)
-            if len(c) > sig_seed:
-                z = macd_in.copy()
-                z[:sig_seed] = np.nan
-                z[sig_seed] = np.mean(macd_line[seed : sig_seed + 1])
-                sig = pd.Series(z).ewm(alpha=2.0 / (signal + 1), adjust=False).mean().to_numpy()
-        else:
-            sig = pd.Series(macd_line).ewm(alpha=2.0 / (signal + 1), adjust=False).mean().to_numpy()
-        early_rsi = vi < rsi_n
-        early_atr = vi < atr_n
-        early_macd = vi < sig_seed
-        res["rsi"][idx] = np.where(early_rsi, np.nan, rsi)
-        res["atr"][idx] = np.where(early_atr, np.nan, atr)
-        res["atr_ratio"][idx] = np.where(early_atr, np.nan, atr_ratio)
-        res["macd"][idx] = np.where(early_macd, np.nan, macd_line)
-        res["macd_signal"][idx] = np.where(early_macd, np.nan, sig)
-        res["macd_hist"][idx] = np.where(early_macd, np.nan, macd_line - sig)
+        sig = _seeded_ewm(macd_line, 2.0 / (signal + 1), sig_seed, seed)
+        macd_line[:sig_seed] = np.nan
+        res["rsi"][idx] = rsi
+        res["atr"][idx] = atr
+        res["atr_ratio"][idx] = atr_ratio
+        res["macd"][idx] = macd_line
+        res["macd_signal"][idx] = sig
+        res["macd_hist"][idx] = macd_line - sig
 
     rsv = pdf["_rsv"].to_numpy(dtype=float)
     k = _adjusted_ewm(rsv, kdj_q)
@@ -122,11 +97,10 @@ def _block_indicators(
     res["kdj_d"] = dd
     res["kdj_j"] = 3 * k - 2 * dd
 
-    keep = ~pdf["_warm"].to_numpy(dtype=bool)
     out = pdf[passthrough].copy()
     for col, vals in res.items():
         out[col] = np.where(np.isinf(vals), np.nan, vals)
-    return out[keep]
+    return out
 
 
 def add_recursive_indicators(
@@ -140,44 +114,24 @@ def add_recursive_indicators(
     signal: int = 9,
     kdj_n: int = 9,
     kdj_com: float = 2.0,
-    block_rows: int = BLOCK_ROWS,
-    warmup_rows: int = WARMUP_ROWS,
 ) -> DataFrame:
     """Add ``rsi, atr, atr_ratio, macd, macd_signal, macd_hist, kdj_k, kdj_d, kdj_j``.
 
     RSI, ATR and MACD skip bars lacking high, low or close (their rows get
     NULL); KDJ runs over every bar, from the n-row stochastic ``RSV``.
     """
-    if block_rows <= warmup_rows:
-        raise ValueError("block_rows must exceed warmup_rows")
     w = series_window(keys, order)
-    valid = F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
     hh = full(F.max("high"), "high", w, kdj_n)
     ll = full(F.min("low"), "low", w, kdj_n)
     staged = df.withColumns(
         {
             "_i": F.row_number().over(w) - 1,
-            "_valid": valid,
             "_hh": hh,
             "_ll": ll,
         }
     )
-    staged = staged.withColumns(
-        {
-            "_vi": F.sum(F.col("_valid").cast("long")).over(running(w)) - 1,
-            "_rsv": F.when(
-                F.col("_hh") != F.col("_ll"), 100 * ratio(F.col("close") - F.col("_ll"), F.col("_hh") - F.col("_ll"))
-            ),
-        }
-    )
-    # Block by position among valid bars, so exact seeds always fall in block 0.
-    pos = F.greatest(F.col("_vi"), F.lit(0))
-    blk = F.floor(pos / block_rows).cast("long")
-    in_tail = (pos % block_rows) >= (block_rows - warmup_rows)
-    own = F.struct(blk.alias("b"), F.lit(False).alias("w"))
-    next_block = F.struct((blk + 1).alias("b"), F.lit(True).alias("w"))
-    fanned = staged.withColumn("_blk", F.explode(F.when(in_tail, F.array(own, next_block)).otherwise(F.array(own))))
-    fanned = fanned.withColumns({"_b": F.col("_blk.b"), "_warm": F.col("_blk.w")}).drop("_blk", "_hh", "_ll")
+    stochastic = 100 * ratio(F.col("close") - F.col("_ll"), F.col("_hh") - F.col("_ll"))
+    staged = staged.withColumn("_rsv", F.when(F.col("_hh") != F.col("_ll"), stochastic)).drop("_hh", "_ll")
 
     passthrough = [c for c in df.columns]
     base_fields = {f.name: f for f in staged.schema.fields}
@@ -187,7 +141,7 @@ def add_recursive_indicators(
     q = kdj_com / (1.0 + kdj_com)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _block_indicators(pdf, passthrough, rsi_n, atr_n, fast, slow, signal, q)
+        return series_indicators(pdf, passthrough, rsi_n, atr_n, fast, slow, signal, q)
 
     # Every column travels through the pass, so no join back is needed.
-    return fanned.groupBy(*keys, "_b").applyInPandas(run, out_schema)
+    return staged.groupBy(*keys).applyInPandas(run, out_schema)

@@ -70,7 +70,7 @@ CLAMP_OPEN_CLOSE_SQL = _sql(
 
 def simple_returns(spark: SparkSession, root: str) -> DataFrame:
     """Each bar's simple close-to-close return within its symbol."""
-    return cl.add_simple_return(primary_bars(spark, root)).select(*KEY, "return")
+    return cl.add_simple_return(primary_bars(spark, root, "close")).select(*KEY, "return")
 
 
 RETURN_SQL = f"close / NULLIF(lag(close) {W}, 0) - 1"
@@ -80,7 +80,7 @@ SIMPLE_RETURNS_SQL = _sql(f'SELECT symbol, trade_date, {RETURN_SQL} AS "return"
 
 def winsorize_returns(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's returns clipped to its mean +/- 3 sample std."""
-    bars = cl.add_simple_return(primary_bars(spark, root))
+    bars = cl.add_simple_return(primary_bars(spark, root, "close"))
     return cl.winsorize_returns(bars).select(*KEY, "return")
 
 
@@ -94,7 +94,7 @@ WINSORIZE_RETURNS_SQL = _sql(
 
 def drop_extreme_returns(spark: SparkSession, root: str, limit: float = 0.10) -> DataFrame:
     """Bars whose simple return is strictly inside +/- ``limit``."""
-    bars = cl.add_simple_return(primary_bars(spark, root))
+    bars = cl.add_simple_return(primary_bars(spark, root, "close"))
     return cl.drop_extreme_returns(bars, limit).select(*KEY, "close", "return")
 
 
@@ -164,7 +164,7 @@ FROM settled_all GROUP BY feed, symbol"""
 
 def edge_rows(spark: SparkSession, root: str, n: int = 5, last: bool = False) -> DataFrame:
     """Per symbol, the first (or last) n settled bars by date."""
-    return cl.edge_rows(primary_bars(spark, root), n=n, last=last).select("symbol", "pos", "trade_date", "close")
+    return cl.edge_rows(primary_bars(spark, root, "close"), n=n, last=last).select("symbol", "pos", "trade_date", "close")
 
 
 EDGE_ROWS_SQL = _sql(
@@ -253,7 +253,7 @@ def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     ``percentile_approx`` keeps a bounded sketch per symbol and merges partial
     sketches across tasks, so a long history never gathers in one place.
     """
-    bars = cl.add_simple_return(primary_bars(spark, root))
+    bars = cl.add_simple_return(primary_bars(spark, root, "close"))
     probs = [0.01, 0.05, 0.5, 0.95, 0.99]
     q = F.percentile_approx("return", probs, accuracy)
     out = bars.filter(F.col("return").isNotNull()).groupBy("symbol").agg(q.alias("_q"))
@@ -263,7 +263,7 @@ def approx_return_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
 
 def direction_labels(spark: SparkSession, root: str, horizon: int = 3, drop_tail: bool = False) -> DataFrame:
     """1 if the close rises over the next ``horizon`` rows, else 0 (the tail is 0 unless dropped)."""
-    return lb.direction_label(primary_bars(spark, root), horizon, drop_tail).select(*KEY, "target")
+    return lb.direction_label(primary_bars(spark, root, "close"), horizon, drop_tail).select(*KEY, "target")
 
 
 DIRECTION_LABELS_SQL = _sql(
@@ -273,7 +273,7 @@ DIRECTION_LABELS_SQL = _sql(
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol, bars labelled up and not up at a three-row horizon."""
-    return lb.label_distribution(lb.direction_label(primary_bars(spark, root), 3))
+    return lb.label_distribution(lb.direction_label(primary_bars(spark, root, "close"), 3))
 
 
 LABEL_DISTRIBUTION_SQL = _sql(
@@ -284,7 +284,7 @@ LABEL_DISTRIBUTION_SQL = _sql(
 
 def chronological_split(spark: SparkSession, root: str, train: float = 0.8) -> DataFrame:
     """Per series, the first 80% of rows train and the rest test."""
-    return lb.chronological_split(primary_bars(spark, root), train).select(*KEY, "split")
+    return lb.chronological_split(primary_bars(spark, root, "close"), train).select(*KEY, "split")
 
 
 CHRONOLOGICAL_SPLIT_SQL = _sql(
@@ -295,7 +295,7 @@ CHRONOLOGICAL_SPLIT_SQL = _sql(
 
 def pooled_date_split(spark: SparkSession, root: str, train: float = 0.8) -> DataFrame:
     """The whole panel split at one calendar date, so no symbol trains on another's test dates."""
-    return lb.pooled_date_split(primary_bars(spark, root), train).select(*KEY, "split")
+    return lb.pooled_date_split(primary_bars(spark, root, "close"), train).select(*KEY, "split")
 
 
 POOLED_DATE_SPLIT_SQL = _sql(
@@ -308,7 +308,7 @@ SELECT symbol, trade_date, CASE WHEN trade_date < (SELECT c FROM cut) THEN 'trai
 
 def walk_forward_folds(spark: SparkSession, root: str, k: int = 5, gap: int = 0) -> DataFrame:
     """Bars assigned to ``k`` expanding walk-forward folds by date position."""
-    return lb.walk_forward_folds(primary_bars(spark, root), k=k, gap=gap).select(*KEY, "fold", "role")
+    return lb.walk_forward_folds(primary_bars(spark, root, "close"), k=k, gap=gap).select(*KEY, "fold", "role")
 
 
 WALK_FORWARD_FOLDS_SQL = _sql(

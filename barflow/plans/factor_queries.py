@@ -36,7 +36,7 @@ def _sql(body: str) -> str:
 
 def period_returns(spark: SparkSession, root: str) -> DataFrame:
     """Close-to-close return over 1, 5, 10 and 20 rows back."""
-    return fx.add_period_returns(primary_bars(spark, root)).select(*KEY, "ret_1d", "ret_5d", "ret_10d", "ret_20d")
+    return fx.add_period_returns(primary_bars(spark, root, "close")).select(*KEY, "ret_1d", "ret_5d", "ret_10d", "ret_20d")
 
 
 PERIOD_RETURNS_SQL = _sql(
@@ -49,7 +49,7 @@ PERIOD_RETURNS_SQL = _sql(
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
     """Trailing mean closes over 5, 10, 20, 60 rows and the close's distance from each."""
     cols = [c for n in (5, 10, 20, 60) for c in (f"ma_{n}", f"ma_ratio_{n}")]
-    return fx.add_moving_averages(primary_bars(spark, root)).select(*KEY, *cols)
+    return fx.add_moving_averages(primary_bars(spark, root, "close")).select(*KEY, *cols)
 
 
 MOVING_AVERAGES_SQL = _sql(
@@ -63,7 +63,7 @@ MOVING_AVERAGES_SQL = _sql(
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Sample std of daily returns over 10, 20 and 60 rows."""
-    return fx.add_volatility(primary_bars(spark, root)).select(*KEY, "volatility_10", "volatility_20", "volatility_60")
+    return fx.add_volatility(primary_bars(spark, root, "close")).select(*KEY, "volatility_10", "volatility_20", "volatility_60")
 
 
 ROLLING_VOLATILITY_SQL = _sql(
@@ -75,7 +75,7 @@ ROLLING_VOLATILITY_SQL = _sql(
 
 def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
     """20-row bands at two population std and the close's position between them."""
-    return fx.add_bollinger(primary_bars(spark, root)).select(*KEY, "bb_upper", "bb_mid", "bb_lower", "bb_position")
+    return fx.add_bollinger(primary_bars(spark, root, "close")).select(*KEY, "bb_upper", "bb_mid", "bb_lower", "bb_position")
 
 
 BOLLINGER_BANDS_SQL = _sql(
@@ -87,7 +87,7 @@ BOLLINGER_BANDS_SQL = _sql(
 
 def momentum(spark: SparkSession, root: str) -> DataFrame:
     """Price momentum over 10, 20 and 60 rows."""
-    return fx.add_momentum(primary_bars(spark, root)).select(*KEY, "momentum_10", "momentum_20", "momentum_60")
+    return fx.add_momentum(primary_bars(spark, root, "close")).select(*KEY, "momentum_10", "momentum_20", "momentum_60")
 
 
 MOMENTUM_SQL = _sql(
@@ -99,7 +99,7 @@ MOMENTUM_SQL = _sql(
 
 def volume_factors(spark: SparkSession, root: str) -> DataFrame:
     """5-row mean volume, volume relative to it, and the change from the previous volume."""
-    return fx.add_volume_factors(primary_bars(spark, root)).select(*KEY, "volume_ma_5", "volume_ratio", "volume_change")
+    return fx.add_volume_factors(primary_bars(spark, root, "volume")).select(*KEY, "volume_ma_5", "volume_ratio", "volume_change")
 
 
 VOLUME_FACTORS_SQL = _sql(
@@ -139,7 +139,7 @@ WILLIAMS_R_SQL = _sql(
 
 def on_balance_volume(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative on-balance volume."""
-    return fx.add_obv(primary_bars(spark, root)).select(*KEY, "obv")
+    return fx.add_obv(primary_bars(spark, root, "close", "volume")).select(*KEY, "obv")
 
 
 ON_BALANCE_VOLUME_SQL = _sql(
@@ -150,7 +150,7 @@ ON_BALANCE_VOLUME_SQL = _sql(
 
 def bias(spark: SparkSession, root: str) -> DataFrame:
     """Percentage distance of the close from its 6, 12 and 24-row means."""
-    return fx.add_bias(primary_bars(spark, root)).select(*KEY, "bias_6", "bias_12", "bias_24")
+    return fx.add_bias(primary_bars(spark, root, "close")).select(*KEY, "bias_6", "bias_12", "bias_24")
 
 
 BIAS_SQL = _sql(
@@ -184,7 +184,7 @@ PRICE_POSITION_SQL = _sql(
 
 def opening_gap(spark: SparkSession, root: str) -> DataFrame:
     """Opening gap from the previous close, absolute and relative."""
-    return fx.add_opening_gap(primary_bars(spark, root)).select(*KEY, "gap", "gap_ratio")
+    return fx.add_opening_gap(primary_bars(spark, root, "open", "close")).select(*KEY, "gap", "gap_ratio")
 
 
 OPENING_GAP_SQL = _sql(
@@ -207,7 +207,7 @@ AMPLITUDE_SQL = _sql(
 
 def rolling_sharpe(spark: SparkSession, root: str) -> DataFrame:
     """Annualized 20 and 60-row Sharpe ratio of daily returns."""
-    return fx.add_rolling_sharpe(primary_bars(spark, root)).select(*KEY, "rolling_sharpe_20", "rolling_sharpe_60")
+    return fx.add_rolling_sharpe(primary_bars(spark, root, "close")).select(*KEY, "rolling_sharpe_20", "rolling_sharpe_60")
 
 
 ROLLING_SHARPE_SQL = _sql(
@@ -222,7 +222,7 @@ ROLLING_SHARPE_SQL = _sql(
 
 def rolling_moments(spark: SparkSession, root: str) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis of the last 20 daily returns."""
-    return fx.add_rolling_moments(primary_bars(spark, root)).select(*KEY, "skew_20", "kurt_20")
+    return fx.add_rolling_moments(primary_bars(spark, root, "close")).select(*KEY, "skew_20", "kurt_20")
 
 
 ROLLING_MOMENTS_SQL = _sql(
@@ -237,7 +237,7 @@ ROLLING_MOMENTS_SQL = _sql(
 
 def rsi_simple(spark: SparkSession, root: str) -> DataFrame:
     """14-row RSI from plain means of gains and losses."""
-    return fx.add_rsi_simple(primary_bars(spark, root)).select(*KEY, "rsi_simple")
+    return fx.add_rsi_simple(primary_bars(spark, root, "close")).select(*KEY, "rsi_simple")
 
 
 RSI_SIMPLE_SQL = _sql(

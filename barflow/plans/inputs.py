@@ -12,9 +12,10 @@ from barflow.operators.settle import settle_bars, settle_scores
 from barflow.sources.tables import read_table
 
 
-def primary_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Settled primary-feed bars: one per (symbol, trade_date)."""
-    return settle_bars(read_table(spark, root, "price_bars"), feed="primary")
+def primary_bars(spark: SparkSession, root: str, *values: str) -> DataFrame:
+    """Settled primary-feed bars: one per (symbol, trade_date), with all values or only those named."""
+    wanted = {"values": values} if values else {}
+    return settle_bars(read_table(spark, root, "price_bars"), feed="primary", **wanted)
 
 
 def all_feed_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -78,16 +78,21 @@ def build_factor_table(spark: SparkSession, root: str, out: str | None = None) -
     return table.select(*FACTOR_TABLE_COLUMNS, "ret_1d", "ma_5", "rsi", "macd", "kdj_k", "kurt_20")
 
 
+def labelled_factors(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """The factor table with the direction label of each bar."""
+    return md.labelled_factors(factor_table(spark, root), primary_bars(spark, root, "close"), horizon)
+
+
 def feature_vectors(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
     """Each factor row's 52 model features as one ordered array, with its label."""
-    labelled = md.labelled_factors(factor_table(spark, root), horizon)
+    labelled = labelled_factors(spark, root, horizon)
     features = md.feature_columns(labelled)
     return labelled.select(*KEY, F.array(*[F.col(c).cast("double") for c in features]).alias("features"), "target")
 
 
 def training_frame(spark: SparkSession, root: str, horizon: int = 3, train: float = 0.8) -> DataFrame:
     """Factor rows with ``target`` and a calendar ``split``."""
-    return md.date_split(md.labelled_factors(factor_table(spark, root), horizon), train)
+    return md.date_split(labelled_factors(spark, root, horizon), train)
 
 
 def model_path(spark: SparkSession, root: str, **settings) -> str:
@@ -173,7 +178,7 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def purged_cross_validation(spark: SparkSession, root: str, k: int = 5, gap: int = 0, **settings) -> DataFrame:
     """Refit on ``k`` expanding date folds (training ends ``gap`` dates before each test window)."""
     params = {**DEFAULT_MODEL, **settings}
-    folds = md.fold_frames(md.labelled_factors(factor_table(spark, root)), k, gap).persist()
+    folds = md.fold_frames(labelled_factors(spark, root), k, gap).persist()
     results = []
     for f in range(1, k + 1):
         fold = folds.filter(F.col("fold") == f)
@@ -235,7 +240,7 @@ def walk_forward_backtest(spark: SparkSession, root: str, k: int = 5, gap: int =
     curve per symbol.
     """
     params = {**DEFAULT_MODEL, **settings}
-    folds = md.fold_frames(md.labelled_factors(factor_table(spark, root)), k, gap).persist()
+    folds = md.fold_frames(labelled_factors(spark, root), k, gap).persist()
     scored_parts = []
     for f in range(1, k + 1):
         fold = folds.filter(F.col("fold") == f)

@@ -27,7 +27,7 @@ ROW_KEY = ("model_tag", "symbol", "trade_date")
 
 def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     """Settled scores joined to their settled bar's close and return (scores without a bar drop out)."""
-    bars = add_simple_return(primary_bars(spark, root)).select("symbol", "trade_date", "close", "return")
+    bars = add_simple_return(primary_bars(spark, root, "close")).select("symbol", "trade_date", "close", "return")
     return settled_scores(spark, root).join(bars, on=["symbol", "trade_date"], how="inner")
 
 
@@ -376,7 +376,7 @@ FROM perf p LEFT JOIN ap USING (model_tag, symbol, sizing)"""
 
 def _accuracy_rows(spark: SparkSession, root: str) -> DataFrame:
     """Scores with a probability on settled bars, with the realized direction over the tag's horizon."""
-    bars = primary_bars(spark, root)
+    bars = primary_bars(spark, root, "close")
     labelled = direction_label(direction_label(bars, 1, name="_t1"), 3, name="_t3").select("symbol", "trade_date", "_t1", "_t3")
     scores = settled_scores(spark, root).filter(F.col("pred_prob").isNotNull())
     rows = scores.join(labelled, on=["symbol", "trade_date"], how="inner")
