@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.cleaning import clean_bars, clean_vendor_bars, filter_date_range
-from barflow.session import checkpoint_root, work_path
+from barflow.session import work_path
 from barflow.sources import bar_files as bf
 from barflow.sources import vendor
 from barflow.sources.tables import BAR_SCHEMA, read_csv_table, read_table, read_written, write_csv_table
@@ -32,8 +32,9 @@ def _chosen_lines(spark: SparkSession, root: str):
 
 
 def decode_bar_files(spark: SparkSession, root: str) -> DataFrame:
-    """Typed bar rows of every usable chosen file (repeats kept)."""
-    rows, _ = bf.load_bar_files(read_table(spark, root, "bar_files"))
+    """Typed bar rows of every usable chosen file (repeats kept); the others are written to a table of rejected files."""
+    rows, rejected = bf.load_bar_files(read_table(spark, root, "bar_files"))
+    rejected.write.parquet(work_path(spark, "rejected_bar_files", fresh=True))
     return rows.select(*BAR_COLUMNS)
 
 
@@ -64,7 +65,7 @@ def load_local_bars(spark: SparkSession, root: str, start: str = "2020-01-01", e
     The table is written as Parquet partitioned by symbol and read back.
     """
     rows, _ = bf.load_bar_files(read_table(spark, root, "bar_files"))
-    rows = rows.dropDuplicates(list(BAR_COLUMNS))
+    rows = rows.groupBy(*BAR_COLUMNS).agg(F.min("line_no").alias("line_no"))
     cleaned = clean_bars(rows, keys=("symbol",), order=["date", "line_no"])
     kept = filter_date_range(cleaned, start, end, col="date").select(*BAR_COLUMNS, "return")
     target = out or work_path(spark, "local_bars", fresh=True)
@@ -80,11 +81,12 @@ def vendor_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_vendor_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parse terminal exports, add the simple return, drop extreme moves, write the table by symbol."""
-    cleaned, _ = vendor_bars(spark, root)
+    """Parse terminal exports, add the simple return, drop extreme moves, write the table by symbol and the rejected files."""
+    cleaned, rejected = vendor_bars(spark, root)
     target = out or work_path(spark, "vendor_bars", fresh=True)
-    write_csv_table(cleaned, target, partition_by="symbol")
-    return cleaned
+    write_csv_table(cleaned, f"{target}/bars", partition_by="symbol")
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    return read_csv_table(spark, f"{target}/bars", BAR_SCHEMA)
 
 
 def rejected_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -93,11 +95,8 @@ def rejected_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roundtrip_bar_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write cleaned export bars as headed BOM CSV by symbol (twice), and read them back with a fixed schema."""
+    """Write cleaned export bars as headed BOM CSV by symbol, and read them back with a fixed schema."""
     cleaned, _ = vendor_bars(spark, root)
-    checkpoint_root(spark)
     target = out or work_path(spark, "roundtrip", fresh=True)
-    staged = cleaned.checkpoint()
-    write_csv_table(staged, target, partition_by="symbol")
-    write_csv_table(staged, target, partition_by="symbol")
+    write_csv_table(cleaned, target, partition_by="symbol")
     return read_csv_table(spark, target, BAR_SCHEMA)

@@ -139,20 +139,31 @@ def score_bars(spark: SparkSession, root: str) -> DataFrame:
     return md.score(model, factor_table(spark, root), keep=KEY)
 
 
-def export_signals(spark: SparkSession, root: str, threshold: float = 0.55, out: str | None = None) -> DataFrame:
-    """Score every factor row (training period included), add the signal, write the full signal table."""
-    model, _ = direction_model(spark, root)
+def write_signals(spark: SparkSession, root: str, threshold: float = 0.55, out: str | None = None, **settings) -> tuple[DataFrame, DataFrame]:
+    """Score every factor row (training period included) and write the signal table and, beside it, its counts.
+
+    Returns both as written: all columns with ``pred_prob`` and
+    ``pred_signal``, and the number of rows of each signal value.
+    """
+    model, _ = direction_model(spark, root, **settings)
     scored = md.score(model, factor_table(spark, root)).drop("prediction")
     signals = lg.threshold_signal(scored, threshold)
     target = out or work_path(spark, "signals", fresh=True)
-    signals.write.mode("overwrite").partitionBy("symbol").parquet(target)
-    table = read_written(spark, target, signals.schema)
-    return table.select(*KEY, "close", "pred_prob", "pred_signal")
+    signals.write.mode("overwrite").partitionBy("symbol").parquet(f"{target}/signals")
+    table = read_written(spark, f"{target}/signals", signals.schema)
+    counts = table.groupBy("pred_signal").agg(F.count("*").alias("rows"))
+    counts.write.mode("overwrite").parquet(f"{target}/counts")
+    return table, read_written(spark, f"{target}/counts", counts.schema)
+
+
+def export_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The written signal table: every factor row with the model's probability and signal."""
+    return write_signals(spark, root)[0].select(*KEY, "close", "pred_prob", "pred_signal")
 
 
-def signal_counts(signals: DataFrame) -> DataFrame:
-    """Rows per signal value, most frequent first."""
-    return signals.groupBy("pred_signal").count().orderBy(F.col("count").desc())
+def signal_counts_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per signal value of the written signal table."""
+    return write_signals(spark, root)[1]
 
 
 def feature_importance(spark: SparkSession, root: str, top: int = 10) -> DataFrame:

@@ -19,7 +19,9 @@ from barflow.operators.cleaning import add_simple_return
 from barflow.operators.labels import date_positions, direction_label
 from barflow.operators.settle import settle_scores
 from barflow.plans.inputs import PRIMARY_BARS_CTE, SCORES_CTE, primary_bars, settled_scores
-from barflow.sources.tables import read_table
+from barflow.plans.model_queries import model_path, path_exists
+from barflow.session import work_path
+from barflow.sources.tables import read_table, read_written
 
 SERIES = ("model_tag", "symbol")
 ROW_KEY = ("model_tag", "symbol", "trade_date")
@@ -183,19 +185,54 @@ SELECT model_tag, symbol, threshold, days, total_return, pow(1 + total_return, 2
 FROM agg"""
 
 
+def write_strategy_report(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Write the report's tables and return their folder.
+
+    ``curves`` has the daily curves, ``histogram`` and ``moments`` the returns'
+    distribution per series, and ``importances`` the direction model's
+    factors, if a model of these bars has been saved.
+    """
+    base = out or work_path(spark, "strategy_report", fresh=True)
+    curves = report_curves(spark, root).select(*ROW_KEY, "strategy_return", "equity", "buy_hold", "drawdown")
+    curves.write.parquet(f"{base}/curves")
+    written = read_written(spark, f"{base}/curves", curves.schema)
+    mt.return_histogram(written, SERIES).write.parquet(f"{base}/histogram")
+    mt.return_moments(written, SERIES).write.parquet(f"{base}/moments")
+    saved = f"{model_path(spark, root)}/importances"
+    if path_exists(spark, f"{saved}/_SUCCESS"):
+        spark.read.parquet(saved).write.parquet(f"{base}/importances")
+    return base
+
+
 def strategy_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Daily equity, buy-and-hold and drawdown curves per model and symbol."""
-    return report_curves(spark, root).select(*ROW_KEY, "strategy_return", "equity", "buy_hold", "drawdown")
-
-
-def strategy_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every table behind the strategy report: curves, return histogram and return moments."""
-    curves = report_curves(spark, root)
-    return {
-        "curves": curves.select(*ROW_KEY, "strategy_return", "equity", "buy_hold", "drawdown"),
-        "histogram": mt.return_histogram(curves, ("model_tag",)),
-        "moments": mt.return_moments(curves, SERIES),
-    }
+    """Daily equity, buy-and-hold and drawdown curves per model and symbol, written with the report's other tables."""
+    return spark.read.parquet(f"{write_strategy_report(spark, root)}/curves")
+
+
+def strategy_report_histogram_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Fifty bins of each series' daily returns in percent, with their mean and spread, written with the curves."""
+    base = write_strategy_report(spark, root)
+    moments = spark.read.parquet(f"{base}/moments")
+    return spark.read.parquet(f"{base}/histogram").join(moments, list(SERIES))
+
+
+STRATEGY_REPORT_HISTOGRAM_MOMENTS_SQL = f"""WITH RECURSIVE {_REPORT_CTE},
+v AS (SELECT model_tag, symbol, 100 * x AS v FROM report),
+r AS (
+  SELECT model_tag, symbol, avg(v) AS mean_pct, stddev_samp(v) AS std_pct,
+         CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS a,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS z
+  FROM v GROUP BY ALL
+),
+e AS (
+  SELECT *, a + (bin - 1) * ((z - a) / 50) AS lo, CASE WHEN bin = 50 THEN z ELSE a + bin * ((z - a) / 50) END AS hi
+  FROM r, (SELECT CAST(unnest(range(1, 51)) AS INTEGER) AS bin)
+)
+SELECT model_tag, symbol, bin, lo, hi,
+       (SELECT count(*) FROM v WHERE v.model_tag = e.model_tag AND v.symbol = e.symbol
+        AND v.v >= e.lo AND (v.v < e.hi OR e.bin = 50)) AS rows,
+       mean_pct, std_pct
+FROM e"""
 
 
 STRATEGY_REPORT_TABLES_SQL = f"""WITH RECURSIVE {_REPORT_CTE}

@@ -116,3 +116,12 @@ def test_feature_vectors_follow_table_order(spark, root):
     assert len(row.features) == 52
     assert row.features == [match[c] for c in FACTOR_COLUMNS]
     assert row.target in (0, 1)
+
+
+def test_signal_table_and_its_counts(spark):
+    root = data_root("sf0.001")
+    table, counts = mq.write_signals(spark, root, trees=2, depth=2)
+    rows = table.select("pred_prob", "pred_signal").collect()
+    assert len(rows) == mq.factor_table(spark, root).count()
+    assert all(0 <= r.pred_prob <= 1 and r.pred_signal == int(r.pred_prob > 0.55) for r in rows)
+    assert {r.pred_signal: r.rows for r in counts.collect()} == {s: sum(r.pred_signal == s for r in rows) for s in {r.pred_signal for r in rows}}

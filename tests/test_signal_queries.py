@@ -15,6 +15,7 @@ CASES = [
     (q.signal_ledger, q.SIGNAL_LEDGER_SQL, 3),
     (q.backtest_threshold_sweep, q.BACKTEST_THRESHOLD_SWEEP_SQL, 3),
     (q.strategy_report_tables, q.STRATEGY_REPORT_TABLES_SQL, 3),
+    (q.strategy_report_histogram_moments, q.STRATEGY_REPORT_HISTOGRAM_MOMENTS_SQL, 3),
     (q.drawdown_diagnostic, q.DRAWDOWN_DIAGNOSTIC_SQL, 2),
     (q.drawdown_dates, q.DRAWDOWN_DATES_SQL, 3),
     (q.return_histogram, q.RETURN_HISTOGRAM_SQL, 2),
