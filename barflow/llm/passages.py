@@ -9,7 +9,6 @@ only about one half window in thirteen has to be shuffled.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
