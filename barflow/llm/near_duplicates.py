@@ -4,9 +4,11 @@ Each document is a weighted set of five-word shingles. Improved consistent
 weighted sampling draws the same sample from two documents with a probability
 equal to their weighted Jaccard similarity; samples are banded into buckets,
 and a pair from one bucket counts only if its true similarity reaches the
-threshold. Within a bucket every document is compared with a few heads, never
-with all others, and further turns with other heads go on until one links
-nothing new.
+threshold. Within a bucket every document is first compared with a few heads,
+in turns with other heads until one links nothing new, which gathers large
+groups in few comparisons. Then all pairs of a bucket that are still in
+different groups are compared. Where those are many, as on pages made from one
+template, blocks of documents are compared by matrix products.
 """
 
 from __future__ import annotations
@@ -36,6 +38,12 @@ PRIOR_DOCUMENTS = 1000
 COUNTERS = 1 << 16
 #: Documents of a bucket that all its others are compared with in the first turn.
 HEADS = 3
+#: Documents outside a bucket's largest group up to which each pair is compared by itself, and not in blocks.
+FEW = 32
+#: Size of a block of documents: characters, and so many more per document.
+BLOCK_SIZE, DOCUMENT_SIZE = 2_000_000, 1000
+#: Shingles that one matrix product covers.
+BLOCK_SHINGLES = 2048
 _ID_BITS = np.uint64(52)
 _ID = np.uint64((1 << 52) - 1)
 
@@ -153,6 +161,61 @@ def _similar(discounts, threshold: float):
     return run
 
 
+def _similar_in_blocks(discounts, threshold: float):
+    """Classes linked by a pair of one document of block ``low`` and one of block ``high``."""
+
+    def run(table: pa.Table) -> pa.Table:
+        owners, features, factors, rows = [], [], [], 0
+        for part in slices(table.combine_chunks().to_batches()):
+            keys, counts, _ = shingles(part.column("text"))
+            # the second occurrence of a shingle is a feature of its own, so that products add up the smaller counts
+            at = np.repeat(np.arange(len(keys)), counts)
+            nth = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+            owners.append((keys >> _ID_BITS).astype(np.int64)[at] + rows)
+            features.append(mix(keys & _ID)[at] + nth.astype(np.uint64))
+            factors.append(_weights(keys, np.ones(len(keys)), discounts.value)[at])
+            rows += part.num_rows
+        owner, feature, factor = np.concatenate(owners), np.concatenate(features), np.concatenate(factors)
+        total = np.bincount(owner, factor, rows)
+        _, feature, times = np.unique(feature, return_inverse=True, return_counts=True)
+        column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[feature]
+        order = np.argsort(column, kind="stable")
+        owner, factor, column = owner[order], factor[order], column[order]
+
+        block, low, high = (table.column(c).to_numpy() for c in ("block", "low", "high"))
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        common = np.zeros((len(left), len(right)))
+        for start in range(0, int(column.max(initial=-1)) + 1, BLOCK_SHINGLES):
+            some = slice(*np.searchsorted(column, [start, start + BLOCK_SHINGLES]))
+            has, weight = np.zeros((rows, BLOCK_SHINGLES)), np.zeros((rows, BLOCK_SHINGLES))
+            has[owner[some], column[some] - start] = 1
+            weight[owner[some], column[some] - start] = factor[some]
+            common += weight[left] @ has[right].T
+        i, j = np.nonzero(common >= threshold * (total[left][:, None] + total[right] - common) - 1e-9)
+        classes = table.column("class").to_numpy()
+        links = np.stack([classes[left[i]], classes[right[j]]], 1)
+        links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
+        return pa.table({"node": links[:, 0], "root": links[:, 1]})
+
+    return run
+
+
+def _in_blocks(crowded: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every two blocks of a bucket that must be compared, as rows of bucket, low, high, block, class and text.
+
+    Documents outside the largest class fill the first blocks, which meet all
+    blocks; those of the largest class needn't meet each other.
+    """
+    texts = crowded.join(candidates, "id").withColumn("outside", F.col("class") != F.col("largest"))
+    blocks = lambda outside: F.ceil(F.sum(F.when(F.col("outside") == outside, DOCUMENT_SIZE + F.length("text")).otherwise(0)) / BLOCK_SIZE).cast("int")
+    counts = texts.groupBy("bucket").agg(blocks(True).alias("n_outside"), blocks(False).alias("n_largest"))
+    dealt = F.xxhash64("id")
+    block = F.when(F.col("outside"), F.pmod(dealt, "n_outside")).otherwise(F.col("n_outside") + F.pmod(dealt, "n_largest")).cast("int")
+    last = F.when(F.col("outside"), F.col("n_outside") + F.col("n_largest")).otherwise(F.col("n_outside")) - 1
+    met = texts.join(counts, "bucket").select("bucket", "class", "text", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return met.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "class", "text")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest member (``root``) of every node's component; ``links`` has node and root, in any order.
 
@@ -184,6 +247,24 @@ def _heads(members: DataFrame, turn: int) -> DataFrame:
     return members.groupBy("bucket").agg(heads.alias("heads"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket", "heads")
 
 
+def _unlinked(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare in buckets with several classes: pairs of documents, and the members of crowded buckets.
+
+    ``members`` has id, bucket and class. Documents of a bucket's largest
+    class aren't paired with each other, so there are at most ``FEW`` pairs a
+    member.
+    """
+    per_class = members.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    largest = per_class.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), (F.sum("n") - F.max("n")).alias("others"))
+    members = stored(members.join(largest.where("others > 0"), "bucket"), "unlinked-members")
+    few = members.where(F.col("others") <= FEW)
+    others = few.where("class != largest").select("bucket", F.col("id").alias("other"), F.col("class").alias("other_class"))
+    # two documents outside the largest class meet twice
+    once = (F.col("class") == F.col("largest")) | (F.col("id") < F.col("other"))
+    pairs = few.join(others, "bucket").where((F.col("class") != F.col("other_class")) & once)
+    return stored(pairs.select("id", "class", "other", "other_class").distinct(), "unlinked-pairs"), members.where(F.col("others") > FEW)
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``documents``: doc_id and class_id, the smallest ``doc_id`` of its group of near duplicates.
 
@@ -209,17 +290,30 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     central = entries.join(sizes, "bucket").groupBy("id").agg(F.sum("n").alias("company"))
     entries = stored(entries.join(central, "id"), "ranked-entries")
     groups = copies
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        with_text = pairs.join(candidates, "id").join(candidates.toDF("other", "other_text"), "other").select("class", "other_class", "text", "other_text")
+        return stored(with_text.mapInArrow(_similar(discounts, similarity), "class long, other_class long").toDF("node", "root").distinct(), "linked-classes")
+
+    def joined(found: DataFrame) -> DataFrame:
+        merged = connected_components(found)
+        moved = groups.join(merged.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+        return stored(moved.union(merged.where("node != root")), "groups")
+
     for turn in count():
         members = entries.join(groups.toDF("id", "root"), "id", "left").select("id", "bucket", "company", F.coalesce("root", "id").alias("class"))
         pairs = members.join(_heads(members, turn), "bucket").select("id", "class", F.explode("heads").alias("head"))
         pairs = stored(pairs.where("class != head.class").select("id", "class", F.col("head.id").alias("other"), F.col("head.class").alias("other_class")).distinct(), "candidate-pairs")
-        with_text = pairs.join(candidates, "id").join(candidates.toDF("other", "other_text"), "other").select("class", "other_class", "text", "other_text")
-        found = stored(with_text.mapInArrow(_similar(discounts, similarity), "class long, other_class long").toDF("node", "root").distinct(), "linked-classes")
+        found = linked(pairs)
         if found.isEmpty():
             break
-        merged = connected_components(found)
-        moved = groups.join(merged.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
-        groups = stored(moved.union(merged.where("node != root")), "groups")
+        groups = joined(found)
+    pairs, crowded = _unlinked(members.select("id", "bucket", "class"))
+    blocks = _in_blocks(crowded, candidates).groupBy("bucket", "low", "high")
+    in_blocks = blocks.applyInArrow(_similar_in_blocks(discounts, similarity), "node long, root long")
+    found = stored(linked(pairs).union(in_blocks).distinct(), "last-links")
+    if not found.isEmpty():
+        groups = joined(found)
     classes = documents.join(groups.toDF("doc_id", "root"), "doc_id", "left")
     return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
 
