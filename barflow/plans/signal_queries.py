@@ -17,9 +17,10 @@ from barflow.operators import metrics as mt
 from barflow.operators import sizing as sz
 from barflow.operators.cleaning import add_simple_return
 from barflow.operators.labels import date_positions, direction_label
+from barflow.operators.models import importance_table
 from barflow.operators.settle import settle_scores
 from barflow.plans.inputs import PRIMARY_BARS_CTE, SCORES_CTE, primary_bars, settled_scores
-from barflow.plans.model_queries import model_path, path_exists
+from barflow.plans.model_queries import direction_model
 from barflow.session import work_path
 from barflow.sources.tables import read_table, read_written
 
@@ -190,7 +191,7 @@ def write_strategy_report(spark: SparkSession, root: str, out: str | None = None
 
     ``curves`` has the daily curves, ``histogram`` and ``moments`` the returns'
     distribution per series, and ``importances`` the direction model's
-    factors, if a model of these bars has been saved.
+    factors. The model is fitted first if none of these bars has been saved.
     """
     base = out or work_path(spark, "strategy_report", fresh=True)
     curves = report_curves(spark, root).select(*ROW_KEY, "strategy_return", "equity", "buy_hold", "drawdown")
@@ -198,9 +199,8 @@ def write_strategy_report(spark: SparkSession, root: str, out: str | None = None
     written = read_written(spark, f"{base}/curves", curves.schema)
     mt.return_histogram(written, SERIES).write.parquet(f"{base}/histogram")
     mt.return_moments(written, SERIES).write.parquet(f"{base}/moments")
-    saved = f"{model_path(spark, root)}/importances"
-    if path_exists(spark, f"{saved}/_SUCCESS"):
-        spark.read.parquet(saved).write.parquet(f"{base}/importances")
+    model, _ = direction_model(spark, root)
+    importance_table(spark, model, top=None).write.parquet(f"{base}/importances")
     return base
 
 

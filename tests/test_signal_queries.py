@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
+from barflow.operators.factor_table import FACTOR_COLUMNS
 from barflow.plans import signal_queries as q
+from barflow.plans.model_queries import DEFAULT_MODEL
 from tests.conftest import compare_with_sql, data_root
 
 CASES = [
@@ -34,3 +38,14 @@ CASES = [
 def test_matches_sql(spark, job, sql, keys, scale):
     root = data_root(scale)
     compare_with_sql(job(spark, root), sql, root, key_cols=keys)
+
+
+def test_report_has_importances_without_a_saved_model(spark, tmp_path, monkeypatch):
+    """New bars have no saved model yet; the report fits one, and writes all its tables."""
+    monkeypatch.setitem(DEFAULT_MODEL, "trees", 2)
+    for table in ("price_bars", "model_scores"):
+        shutil.copy(f"{data_root('sf0.01')}/{table}.parquet", tmp_path)
+    base = q.write_strategy_report(spark, str(tmp_path))
+    importances = spark.read.parquet(f"{base}/importances")
+    assert importances.count() == len(FACTOR_COLUMNS)
+    assert all(spark.read.parquet(f"{base}/{table}").count() for table in ("curves", "histogram", "moments"))
