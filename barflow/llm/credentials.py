@@ -26,14 +26,17 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: MD5, SHA-1, SHA-2 digests, UUIDs, plain numbers, and words joined by separators.
-PUBLIC = re.compile(
-    r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+|[A-Za-z]?[a-z]*(?:[+/_=-]+[A-Za-z]?[a-z]*)*)"
-)
+#: Length from which on a random string counts, and that of its longest part between separators.
+MIN_LENGTH, MIN_PART = 16, 8
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}")
+_UUID = r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])"
+PART = re.compile(rf"{_UUID}|[A-Za-z0-9]+")
+#: MD5, SHA-1, SHA-2 digests, UUIDs and plain numbers.
+PUBLIC = re.compile(rf"[0-9a-fA-F]{{32}}|[0-9a-fA-F]{{40}}|[0-9a-fA-F]{{56}}|[0-9a-fA-F]{{64}}|[0-9a-fA-F]{{96}}|[0-9a-fA-F]{{128}}|{_UUID}|[0-9]+")
 #: Random letters and digits give about 1.5 characters a token, written words 2.5 and more.
 MOST_CHARACTERS_PER_TOKEN = 2.0
+#: The same for letters alone, as long rare words come close to 2.
+MOST_LETTERS_PER_TOKEN = 1.9
 #: Splits off what the vocabulary was made for: words, digits and signs.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -51,12 +54,24 @@ def known_shapes(text: str) -> list[tuple[int, int, int]]:
 
 
 def random_strings(text: str, tokenizer: tiktoken.Encoding) -> list[tuple[int, int, int]]:
-    """Start, kind and end of strings of 20 characters or more with few characters per token."""
-    return [
-        (m.start(), 3, m.end())
-        for m in CANDIDATE.finditer(text)
-        if not PUBLIC.fullmatch(m[0]) and len(m[0]) <= MOST_CHARACTERS_PER_TOKEN * len(tokenizer.encode_ordinary(m[0]))
-    ]
+    """Start, kind and end of strings of ``MIN_LENGTH`` characters or more with few characters per token.
+
+    Parts between separators are judged by themselves, so a path around a key
+    doesn't hide it; neighbouring random parts make one string.
+    """
+    found = []
+    for m in CANDIDATE.finditer(text):
+        runs, last = [], False
+        for part in PART.finditer(text, m.start(), m.end()):
+            most = MOST_LETTERS_PER_TOKEN if part[0].isalpha() else MOST_CHARACTERS_PER_TOKEN
+            random = not PUBLIC.fullmatch(part[0]) and len(part[0]) <= most * len(tokenizer.encode_ordinary(part[0]))
+            if random and last:
+                runs[-1] = (runs[-1][0], part.end(), max(runs[-1][2], len(part[0])))
+            elif random:
+                runs.append((part.start(), part.end(), len(part[0])))
+            last = random
+        found += [(start, 3, end) for start, end, longest in runs if end - start >= MIN_LENGTH and longest >= MIN_PART]
+    return found
 
 
 def _spans(ranks):
