@@ -42,10 +42,10 @@ def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -
     """``documents`` with boilerplate lines taken out of the text; all other columns and all rows stay.
 
     A boilerplate line stays in the document with the smallest ``doc_id``, so
-    nothing vanishes from the corpus. A document that would lose more than
-    half of its characters is a copy rather than a page with boilerplate
-    around it; it is left whole for near-duplicate removal. Null texts stay
-    null. A null ``doc_id`` counts as the largest.
+    nothing vanishes from the corpus. A document of which no letter or digit
+    would remain is a copy rather than a page with boilerplate around it; it
+    is left whole for near-duplicate removal. Null texts stay null. A null
+    ``doc_id`` counts as the largest.
     """
     boilerplate = stored(boilerplate_lines(documents, min_sites), "boilerplate-lines")
     lines = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.explode(F.split("text", "\n")).alias("line")).select("id", _key(F.col("line")).alias("line"))
@@ -54,7 +54,7 @@ def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -
     text = F.col("row.text")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("lines", _key(line))), "\n")
     cut = rows.join(removed, "id", "left").select("row", F.when(F.col("lines").isNull(), text).otherwise(kept).alias("kept"))
-    cut = cut.select("row", F.when(2 * F.length("kept") < F.length(text), text).otherwise(F.col("kept")).alias("kept"))
+    cut = cut.select("row", F.when(F.col("kept").rlike(r"[\p{L}\p{N}]"), F.col("kept")).otherwise(text).alias("kept"))
     return cut.select(*(F.col("kept").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
 
 
