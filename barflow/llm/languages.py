@@ -136,7 +136,8 @@ def _predict(shared):
 def _identified(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield part.filter(pa.array(nearest_language(part.column("text"), shared.value)[0] >= 0))
+            best, score = nearest_language(part.column("text"), shared.value)
+            yield part.filter(pa.array((best >= 0) & (score > 0)))
 
     return run
 
