@@ -2,10 +2,8 @@
 
 Texts are cut into slices without a regular expression: every character gets
 a class, and whether a slice starts at a character follows from the classes
-around it. Each start resets the state "my slice began here" and every other
-character leaves it alone; such transition functions compose associatively,
-so one running maximum gives every character its slice. Equal slices are
-merged once, all new ones of a batch side by side, and kept in a cache.
+around it. Equal slices are merged once, all new ones of a batch side by side,
+and kept in a cache.
 """
 
 from __future__ import annotations
