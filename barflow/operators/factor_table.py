@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barflow.operators import factors as fx
-from barflow.operators.recurrences import add_recursive_indicators
+from barflow.operators.recurrences import OUTPUTS, STATE, add_recursive_indicators
 
 # Output order of the 52 factor columns.
 FACTOR_COLUMNS = (
@@ -24,12 +24,17 @@ CORE28 = FACTOR_COLUMNS[:28]
 PRESETS = {"full52": FACTOR_COLUMNS, "core28": CORE28}
 
 
-def add_factors(df: DataFrame, preset: str = "full52", keys=("symbol",), order: str = "trade_date", **recursion_options) -> DataFrame:
-    """Append the preset's factor columns, in the documented order, to a bar table."""
-    out = fx.add_families(df, [family() for family in fx.TABLE_FAMILIES], keys, order)
-    out = add_recursive_indicators(out, keys=keys, order=order, **recursion_options)
-    wanted = PRESETS[preset]
-    return out.select(*df.columns, *wanted)
+def add_factors(df: DataFrame, preset: str = "full52", keys=("symbol",), order: str = "trade_date") -> DataFrame:
+    """Append the preset's factor columns, in the documented order, to a bar table.
+
+    The recursions run first, while rows are narrow. If ``df`` has their state
+    columns, series are resumed (see :mod:`barflow.operators.recurrences`).
+    """
+    resumed = set(STATE) <= set(df.columns)
+    out = add_recursive_indicators(df, keys, order, (*OUTPUTS, "obv") if resumed else OUTPUTS)
+    families = [family() for family in fx.TABLE_FAMILIES if not (resumed and family is fx.obv_family)]
+    out = fx.add_families(out, families, keys, order)
+    return out.select(*df.columns, *PRESETS[preset])
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from barflow.functions import finite
 from barflow.operators import cleaning as cl
 from barflow.operators import labels as lb
-from barflow.operators.settle import settle_bars
+from barflow.operators.cleaning import PRICES
+from barflow.operators.settle import BAR_VALUES, settle_bars
 from barflow.plans.inputs import ALL_FEED_BARS_CTE, PRIMARY_BARS_CTE, all_feed_bars, primary_bars
 from barflow.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def _sql(body: str) -> str:
 
 def drop_null_prices(spark: SparkSession, root: str) -> DataFrame:
     """Settled bars with every price present; a missing volume is kept."""
-    return cl.drop_null_prices(primary_bars(spark, root)).select(*KEY, "open", "high", "low", "close", "volume")
+    return cl.drop_null_prices(primary_bars(spark, root, *BAR_VALUES)).select(*KEY, "open", "high", "low", "close", "volume")
 
 
 DROP_NULL_PRICES_SQL = _sql(
@@ -38,7 +39,7 @@ DROP_NULL_PRICES_SQL = _sql(
 
 def floor_prices(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and price column, lift values below 0.01 when the column holds a value <= 0."""
-    return cl.floor_prices(primary_bars(spark, root)).select(*KEY, "open", "high", "low", "close")
+    return cl.floor_prices(primary_bars(spark, root, *PRICES)).select(*KEY, "open", "high", "low", "close")
 
 
 FLOOR_PRICES_SQL = _sql(
@@ -50,7 +51,7 @@ FLOOR_PRICES_SQL = _sql(
 
 def repair_high_low(spark: SparkSession, root: str, swap: bool = False) -> DataFrame:
     """Flatten bars whose high is below their low (or swap them)."""
-    return cl.repair_high_low(primary_bars(spark, root), swap=swap).select(*KEY, "high", "low")
+    return cl.repair_high_low(primary_bars(spark, root, "high", "low"), swap=swap).select(*KEY, "high", "low")
 
 
 REPAIR_HIGH_LOW_SQL = _sql("SELECT symbol, trade_date, CASE WHEN high < low THEN low ELSE high END AS high, low FROM bars")
@@ -58,7 +59,7 @@ REPAIR_HIGH_LOW_SQL = _sql("SELECT symbol, trade_date, CASE WHEN high < low THEN
 
 def clamp_open_close(spark: SparkSession, root: str) -> DataFrame:
     """Force each bar's open and close into its low-to-high range."""
-    return cl.clamp_open_close(primary_bars(spark, root)).select(*KEY, "open", "close")
+    return cl.clamp_open_close(primary_bars(spark, root, *PRICES)).select(*KEY, "open", "close")
 
 
 CLAMP_OPEN_CLOSE_SQL = _sql(
@@ -105,7 +106,7 @@ DROP_EXTREME_RETURNS_SQL = _sql(
 
 def clean_bar_panel(spark: SparkSession, root: str) -> DataFrame:
     """The full bar repair applied to every settled series."""
-    return cl.clean_bars(primary_bars(spark, root)).select(*KEY, "open", "high", "low", "close", "volume", "return")
+    return cl.clean_bars(primary_bars(spark, root, *BAR_VALUES)).select(*KEY, "open", "high", "low", "close", "volume", "return")
 
 
 CLEAN_BAR_PANEL_SQL = _sql(
@@ -138,7 +139,7 @@ FROM stats"""
 
 def filter_date_range(spark: SparkSession, root: str, start: str = "2020-01-01", end: str | None = None) -> DataFrame:
     """Cleaned bars inside an inclusive date range; returns come from before the filter."""
-    panel = cl.clean_bars(primary_bars(spark, root))
+    panel = cl.clean_bars(primary_bars(spark, root, *BAR_VALUES))
     return cl.filter_date_range(panel, start, end).select(*KEY, "close", "return")
 
 

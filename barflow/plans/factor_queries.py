@@ -111,7 +111,7 @@ VOLUME_FACTORS_SQL = _sql(
 
 def commodity_channel_index(spark: SparkSession, root: str) -> DataFrame:
     """14-row commodity channel index of the typical price."""
-    return fx.add_cci(primary_bars(spark, root)).select(*KEY, "cci")
+    return fx.add_cci(primary_bars(spark, root, "high", "low", "close")).select(*KEY, "cci")
 
 
 COMMODITY_CHANNEL_INDEX_SQL = _sql(
@@ -127,7 +127,7 @@ COMMODITY_CHANNEL_INDEX_SQL = _sql(
 
 def williams_r(spark: SparkSession, root: str) -> DataFrame:
     """14-row Williams %R."""
-    return fx.add_williams_r(primary_bars(spark, root)).select(*KEY, "williams")
+    return fx.add_williams_r(primary_bars(spark, root, "high", "low", "close")).select(*KEY, "williams")
 
 
 WILLIAMS_R_SQL = _sql(
@@ -164,7 +164,7 @@ BIAS_SQL = _sql(
 
 def price_position(spark: SparkSession, root: str) -> DataFrame:
     """Where the close sits within the 10, 20 and 60-row high-low range."""
-    return fx.add_price_position(primary_bars(spark, root)).select(
+    return fx.add_price_position(primary_bars(spark, root, "high", "low", "close")).select(
         *KEY, "price_position_10", "price_position_20", "price_position_60"
     )
 
@@ -195,7 +195,7 @@ OPENING_GAP_SQL = _sql(
 
 def amplitude(spark: SparkSession, root: str) -> DataFrame:
     """High-low range relative to the close, its 20-row mean, and their ratio."""
-    return fx.add_amplitude(primary_bars(spark, root)).select(*KEY, "amplitude", "amplitude_ma", "amplitude_ratio")
+    return fx.add_amplitude(primary_bars(spark, root, "high", "low", "close")).select(*KEY, "amplitude", "amplitude_ma", "amplitude_ratio")
 
 
 AMPLITUDE_SQL = _sql(
@@ -248,34 +248,38 @@ RSI_SIMPLE_SQL = _sql(
 )
 
 
+def _bars_hlc(spark: SparkSession, root: str) -> DataFrame:
+    return primary_bars(spark, root, "high", "low", "close")
+
+
 def _complete_hlc(spark: SparkSession, root: str) -> DataFrame:
-    return primary_bars(spark, root).dropna(subset=["high", "low", "close"])
+    return _bars_hlc(spark, root).dropna(subset=["high", "low", "close"])
 
 
 def rsi_wilder(spark: SparkSession, root: str) -> DataFrame:
     """14-period RSI with Wilder smoothing, over bars that have high, low and close."""
-    return add_recursive_indicators(_complete_hlc(spark, root)).select(*KEY, "rsi")
+    return add_recursive_indicators(_complete_hlc(spark, root), outputs=("rsi",)).select(*KEY, "rsi")
 
 
 def average_true_range(spark: SparkSession, root: str) -> DataFrame:
     """14-period Wilder average true range and its ratio to the close."""
-    return add_recursive_indicators(_complete_hlc(spark, root)).select(*KEY, "atr", "atr_ratio")
+    return add_recursive_indicators(_complete_hlc(spark, root), outputs=("atr", "atr_ratio")).select(*KEY, "atr", "atr_ratio")
 
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
     """MACD line, signal line and histogram (12, 26, 9)."""
-    return add_recursive_indicators(_complete_hlc(spark, root)).select(*KEY, "macd", "macd_signal", "macd_hist")
+    return add_recursive_indicators(_complete_hlc(spark, root), outputs=("macd", "macd_signal", "macd_hist")).select(*KEY, "macd", "macd_signal", "macd_hist")
 
 
 def kdj(spark: SparkSession, root: str) -> DataFrame:
     """KDJ stochastic oscillator over every bar."""
-    return add_recursive_indicators(primary_bars(spark, root)).select(*KEY, "kdj_k", "kdj_d", "kdj_j")
+    return add_recursive_indicators(_bars_hlc(spark, root), outputs=("kdj_k", "kdj_d", "kdj_j")).select(*KEY, "kdj_k", "kdj_d", "kdj_j")
 
 
 def rsi_method_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Mean |Wilder RSI - simple RSI| over each symbol's last five bars."""
-    bars = primary_bars(spark, root)
-    wilder = add_recursive_indicators(bars.dropna(subset=["high", "low", "close"])).select(*KEY, "rsi")
+    bars = _bars_hlc(spark, root)
+    wilder = add_recursive_indicators(bars.dropna(subset=["high", "low", "close"]), outputs=("rsi",)).select(*KEY, "rsi")
     simple = fx.add_rsi_simple(bars)
     both = simple.join(wilder, on=list(KEY), how="left")
     from pyspark.sql import Window

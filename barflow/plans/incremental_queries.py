@@ -7,15 +7,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators import incremental as inc
+from barflow.operators.incremental import KEY, extend_factors, last_rows
 from barflow.operators.labels import date_positions
+from barflow.operators.settle import BAR_VALUES
 from barflow.plans.inputs import primary_bars
 from barflow.session import work_path
 from barflow.sources.tables import read_written
 
-KEY = ("symbol", "trade_date")
-BAR = ("open", "high", "low", "close", "volume")
-
 
 def default_cutoff(bars: DataFrame, share: float = 0.8) -> datetime.date:
     """The calendar date at ``share`` of the panel's distinct dates."""
@@ -26,26 +24,13 @@ def default_cutoff(bars: DataFrame, share: float = 0.8) -> datetime.date:
 def incremental_factor_refresh(spark: SparkSession, root: str, cutoff: str | datetime.date | None = None, out: str | None = None) -> DataFrame:
     """Build factors on bars up to ``cutoff``, then refresh with the later bars, appending only new rows.
 
-    The per-symbol recursion state and the last bars of each series are kept
-    beside the table, so the next refresh continues from them.
+    Each row is stored with its recursions' state, from which the next refresh continues.
     """
-    bars = primary_bars(spark, root).select(*KEY, *BAR)
-    c = cutoff or default_cutoff(bars)
-    c_col = F.to_date(F.lit(str(c)))
-    base = out or work_path(spark, "incremental_factors", fresh=True)
-    table_path = f"{base}/factors"
-
-    table, state, tail = inc.build(bars.filter(F.col("trade_date") <= c_col))
-    table.write.mode("overwrite").partitionBy("symbol").parquet(table_path)
-    state.write.mode("overwrite").parquet(f"{base}/state/0")
-    tail.write.mode("overwrite").parquet(f"{base}/tail/0")
-
-    new_rows, next_state, next_tail = inc.refresh(
-        bars.filter(F.col("trade_date") > c_col),
-        read_written(spark, f"{base}/state/0", state.schema),
-        read_written(spark, f"{base}/tail/0", tail.schema),
-    )
-    new_rows.write.mode("append").partitionBy("symbol").parquet(table_path)
-    next_state.write.mode("overwrite").parquet(f"{base}/state/1")
-    next_tail.write.mode("overwrite").parquet(f"{base}/tail/1")
-    return read_written(spark, table_path, table.schema).select(*KEY, "ret_1d", "ma_60", "rsi", "atr", "macd", "kdj_k", "obv")
+    bars = primary_bars(spark, root, *BAR_VALUES)
+    last = F.to_date(F.lit(str(cutoff or default_cutoff(bars))))
+    path = f"{out or work_path(spark, 'incremental_factors', fresh=True)}/factors"
+    table = extend_factors(bars.filter(F.col("trade_date") <= last))
+    table.write.mode("overwrite").partitionBy("symbol").parquet(path)
+    context = last_rows(read_written(spark, path, table.schema))
+    extend_factors(bars.filter(F.col("trade_date") > last), context).write.mode("append").partitionBy("symbol").parquet(path)
+    return read_written(spark, path, table.schema).select(*KEY, "ret_1d", "ma_60", "rsi", "atr", "macd", "kdj_k", "obv")

@@ -19,6 +19,7 @@ from barflow.operators import ledger as lg
 from barflow.operators import models as md
 from barflow.operators.cleaning import add_simple_return
 from barflow.operators.factor_table import FACTOR_COLUMNS, add_factors, drop_incomplete
+from barflow.operators.settle import BAR_VALUES
 from barflow.plans.inputs import primary_bars
 from barflow.session import work_path
 from barflow.sources.tables import read_written
@@ -51,9 +52,8 @@ def input_fingerprint(spark: SparkSession, root: str, tables: Sequence[str], **s
 
 def compute_factor_table(spark: SparkSession, root: str) -> DataFrame:
     """Settled primary bars plus ``return`` and the 52 factors, incomplete rows dropped."""
-    bars = primary_bars(spark, root).select(*KEY, "open", "high", "low", "close", "volume")
-    bars = add_simple_return(bars)
-    return drop_incomplete(add_factors(bars))
+    bars = primary_bars(spark, root, *BAR_VALUES)
+    return drop_incomplete(add_factors(add_simple_return(bars)))
 
 
 def write_factor_table(df: DataFrame, path: str) -> None:

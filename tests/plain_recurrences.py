@@ -1,13 +1,4 @@
-"""Resumable recursive indicators: the same recursions as :mod:`recurrences`, carried as explicit state.
-
-An incremental refresh must continue RSI, ATR, MACD, KDJ and OBV from where
-the previous build stopped instead of replaying whole series. One small
-state row per series holds everything the recursions need: counters, the
-last valid close, partial seed sums, the smoothed values and the KDJ
-averages and their weights. ``advance`` runs new rows of one series through
-that state and returns their outputs and the next state; it runs per series
-inside a grouped pandas pass, and new rows per refresh are few.
-"""
+"""The recursive indicators as a plain loop over the rows of one series."""
 
 from __future__ import annotations
 
@@ -15,7 +6,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import types as T
 
 STATE_FIELDS = (
     "rows",
@@ -41,11 +31,6 @@ STATE_FIELDS = (
     "prev_any_close",
 )
 
-STATE_SCHEMA = T.StructType(
-    [T.StructField("symbol", T.StringType())]
-    + [T.StructField(f, T.LongType() if f in ("rows", "valid_rows") else T.DoubleType()) for f in STATE_FIELDS]
-)
-
 OUTPUTS = ("rsi", "atr", "atr_ratio", "macd", "macd_signal", "macd_hist", "kdj_k", "kdj_d", "kdj_j", "obv")
 
 
