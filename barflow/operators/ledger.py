@@ -45,38 +45,45 @@ def signal_distribution(df: DataFrame, keys: Sequence[str] = ("model_tag",), sig
     return df.groupBy(*keys, signal).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def ledger(
+def add_ledger_columns(
     df: DataFrame,
     keys: Sequence[str] = LEDGER_KEYS,
     order: str = "trade_date",
     signal: str = "pred_signal",
-    position: str | None = None,
     lag: int = 1,
     fee: float | None = 0.0003,
     cap: float | None = 0.05,
     ret: str = "return",
+    names: tuple[str, str, str] = ("position", "trade_cost", "strategy_return"),
 ) -> DataFrame:
-    """Add ``position``, ``trade_cost`` and ``strategy_return``; drop rows whose return is NULL.
+    """Add a position, its trading cost and the strategy's return, which is NULL where any of them is missing.
 
-    ``position`` is ``signal`` (or the sizing column ``position``) lagged by
-    ``lag`` rows of the same series. ``trade_cost = fee * |position - previous
-    position|``; ``strategy_return = position * return - trade_cost``, then
-    clipped to ``+/- cap``. With ``fee=None`` there is no cost term at all.
+    The position is ``signal`` lagged by ``lag`` rows of the same series. The
+    cost is ``fee * |position - previous position|``; the return is
+    ``position * return - cost``, then clipped to ``+/- cap``. With ``fee=None``
+    there is no cost term at all.
     """
     w = series_window(keys, order)
-    src = F.col(position) if position else F.col(signal).cast("double")
-    pos = F.lag(src, lag).over(w) if lag else src
-    out = df.withColumn("position", pos.cast("double"))
+    position, cost, result = names
+    pos = F.lag(signal, lag).over(w) if lag else F.col(signal)
+    out = df.withColumn(position, pos.cast("double"))
+    x = F.col(position) * F.col(ret)
     if fee is not None:
-        out = out.withColumn("trade_cost", F.lit(fee) * F.abs(F.col("position") - F.lag("position").over(w)))
-        x = F.col("position") * F.col(ret) - F.col("trade_cost")
+        out = out.withColumn(cost, F.lit(fee) * F.abs(F.col(position) - F.lag(position).over(w)))
+        x = x - F.col(cost)
     else:
-        out = out.withColumn("trade_cost", F.lit(None).cast("double"))
-        x = F.col("position") * F.col(ret)
-    if cap is not None:
-        x = clip(x, -cap, cap)
-    out = out.withColumn("strategy_return", x)
-    return out.filter(F.col("strategy_return").isNotNull())
+        out = out.withColumn(cost, F.lit(None).cast("double"))
+    return out.withColumn(result, x if cap is None else clip(x, -cap, cap))
+
+
+def ledger(df: DataFrame, position: str | None = None, **options) -> DataFrame:
+    """``df`` with the columns of ``add_ledger_columns``, without rows whose strategy return is NULL.
+
+    ``position`` names a sizing column to use instead of the signal.
+    """
+    if position:
+        options["signal"] = position
+    return add_ledger_columns(df, **options).filter(F.col("strategy_return").isNotNull())
 
 
 def sweep_ledgers(

@@ -31,13 +31,6 @@ def horizon_for_tag(tag: str | Column = "model_tag") -> Column:
     return F.when(t.contains("_h1_"), F.lit(1)).otherwise(F.lit(3))
 
 
-def add_tag_target(df: DataFrame, keys: Sequence[str] = LEDGER_KEYS, order: str = "trade_date", name: str = "target") -> DataFrame:
-    """``target`` over the rows of each series: 1 if the close ``h`` rows later is higher, ``h`` from the tag."""
-    w = series_window(keys, order)
-    ahead = F.when(horizon_for_tag() == 1, F.lead("close", 1).over(w)).otherwise(F.lead("close", 3).over(w))
-    return df.withColumn(name, F.when(ahead > F.col("close"), 1).otherwise(0).cast("int"))
-
-
 def kelly_parameters(rows: DataFrame, keys: Sequence[str] = LEDGER_KEYS, cap: float = 0.3, default: float = 0.01) -> DataFrame:
     """Per series: ``p`` (hit rate), ``b`` (payoff ratio) and the capped Kelly ``fraction``.
 

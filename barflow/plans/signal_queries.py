@@ -34,6 +34,17 @@ def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     return settled_scores(spark, root).join(bars, on=["symbol", "trade_date"], how="inner")
 
 
+def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """``scored_rows`` with ``target``: whether the close rose over the model's horizon.
+
+    The horizon counts all bars of the symbol, scored or not.
+    """
+    bars = add_simple_return(primary_bars(spark, root, "close"))
+    bars = direction_label(direction_label(bars, 1, name="_t1"), 3, name="_t3")
+    rows = settled_scores(spark, root).join(bars, on=["symbol", "trade_date"], how="inner")
+    return rows.withColumn("target", F.when(sz.horizon_for_tag() == 1, F.col("_t1")).otherwise(F.col("_t3"))).drop("_t1", "_t3")
+
+
 def report_curves(spark: SparkSession, root: str) -> DataFrame:
     """The report ledger (threshold 0.5, lagged, no fee or cap) with equity, buy-and-hold and drawdown."""
     return lg.add_curves(lg.report_ledger(scored_rows(spark, root)))
@@ -41,14 +52,17 @@ def report_curves(spark: SparkSession, root: str) -> DataFrame:
 
 # --- DuckDB text -----------------------------------------------------------
 
-_ROWS_CTE = f"""{PRIMARY_BARS_CTE},{SCORES_CTE},
+ROWS_CTE = f"""{PRIMARY_BARS_CTE},{SCORES_CTE},
 rets AS (
   SELECT symbol, trade_date, close,
-         close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY trade_date), 0) - 1 AS ret
+         close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY trade_date), 0) - 1 AS ret,
+         lead(close, 1) OVER (PARTITION BY symbol ORDER BY trade_date) > close AS up1,
+         lead(close, 3) OVER (PARTITION BY symbol ORDER BY trade_date) > close AS up3
   FROM settled
 ),
 rows_ AS (
-  SELECT s.model_tag, s.symbol, s.trade_date, s.pred_prob, r.close, r.ret
+  SELECT s.model_tag, s.symbol, s.trade_date, s.pred_prob, r.close, r.ret,
+         CASE WHEN CASE WHEN s.model_tag LIKE '%\\_h1\\_%' ESCAPE '\\' THEN r.up1 ELSE r.up3 END THEN 1 ELSE 0 END AS target
   FROM scores s JOIN rets r ON s.symbol = r.symbol AND s.trade_date = r.trade_date
 )"""
 
@@ -61,7 +75,7 @@ def _clip_sql(x: str, lo: str, hi: str) -> str:
 
 
 # Equity compounds row by row (a recursive step), as a running product does.
-_REPORT_CTE = f"""{_ROWS_CTE},
+_REPORT_CTE = f"""{ROWS_CTE},
 rep0 AS (
   SELECT *, CAST(lag(CASE WHEN pred_prob > 0.5 THEN 1 ELSE 0 END) {SER} AS DOUBLE) AS position FROM rows_
 ),
@@ -132,12 +146,12 @@ def signal_ledger(spark: SparkSession, root: str, threshold: float = 0.55) -> Da
     return lg.ledger(rows).select(*ROW_KEY, "position", "trade_cost", "strategy_return")
 
 
-_SIGNAL_LEDGER_CTE = f"""{_ROWS_CTE},
+SIGNAL_LEDGER_CTE = f"""{ROWS_CTE},
 l0 AS (SELECT *, CAST(lag(CASE WHEN pred_prob > 0.55 THEN 1 ELSE 0 END) {SER} AS DOUBLE) AS position FROM rows_),
 l1 AS (SELECT *, 0.0003 * abs(position - lag(position) {SER}) AS trade_cost FROM l0),
 l2 AS (SELECT *, {_clip_sql('position * ret - trade_cost', '-0.05', '0.05')} AS strategy_return FROM l1)"""
 
-SIGNAL_LEDGER_SQL = f"""WITH {_SIGNAL_LEDGER_CTE}
+SIGNAL_LEDGER_SQL = f"""WITH {SIGNAL_LEDGER_CTE}
 SELECT model_tag, symbol, trade_date, position, trade_cost, strategy_return FROM l2 WHERE strategy_return IS NOT NULL"""
 
 
@@ -152,7 +166,7 @@ def backtest_threshold_sweep(spark: SparkSession, root: str, thresholds=(0.5, 0.
     )
 
 
-BACKTEST_THRESHOLD_SWEEP_SQL = f"""WITH {_ROWS_CTE},
+BACKTEST_THRESHOLD_SWEEP_SQL = f"""WITH {ROWS_CTE},
 t AS (SELECT unnest([0.5, 0.52, 0.55, 0.58]::DOUBLE[]) AS threshold),
 s0 AS (
   SELECT r.*, t.threshold,
@@ -300,7 +314,7 @@ SELECT model_tag, symbol, avg(100 * x) AS mean_pct, stddev_samp(100 * x) AS std_
 
 
 def _kelly_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    rows = sz.add_tag_target(scored_rows(spark, root))
+    rows = labelled_rows(spark, root)
     return rows, sz.kelly_parameters(rows)
 
 
@@ -309,18 +323,13 @@ def kelly_parameters(spark: SparkSession, root: str) -> DataFrame:
     return _kelly_inputs(spark, root)[1]
 
 
-_KELLY_CTE = f"""{_ROWS_CTE},
-tg AS (
-  SELECT *, CASE WHEN (CASE WHEN model_tag LIKE '%\\_h1\\_%' ESCAPE '\\' THEN lead(close, 1) {SER}
-                           ELSE lead(close, 3) {SER} END) > close THEN 1 ELSE 0 END AS target
-  FROM rows_
-),
+_KELLY_CTE = f"""{ROWS_CTE},
 kp0 AS (
   SELECT model_tag, symbol,
          avg(CASE WHEN (CASE WHEN pred_prob > 0.5 THEN 1 ELSE 0 END) = target THEN 1.0 ELSE 0.0 END) AS p,
          coalesce(avg(ret) FILTER (WHERE pred_prob > 0.5 AND ret > 0), 0.01) AS w,
          coalesce(abs(avg(ret) FILTER (WHERE pred_prob <= 0.5 AND ret < 0)), 0.01) AS l
-  FROM tg WHERE pred_prob IS NOT NULL GROUP BY model_tag, symbol
+  FROM rows_ WHERE pred_prob IS NOT NULL GROUP BY model_tag, symbol
 ),
 kp AS (
   SELECT model_tag, symbol, p, w / l AS b,
@@ -361,7 +370,7 @@ v1 AS (
   FROM v0
 )"""
 
-VOLATILITY_TARGET_POSITIONS_SQL = f"""WITH {_ROWS_CTE},{_VOL_CTE}
+VOLATILITY_TARGET_POSITIONS_SQL = f"""WITH {ROWS_CTE},{_VOL_CTE}
 SELECT model_tag, symbol, trade_date, position FROM v1"""
 
 
@@ -413,13 +422,8 @@ FROM perf p LEFT JOIN ap USING (model_tag, symbol, sizing)"""
 
 def _accuracy_rows(spark: SparkSession, root: str) -> DataFrame:
     """Scores with a probability on settled bars, with the realized direction over the tag's horizon."""
-    bars = primary_bars(spark, root, "close")
-    labelled = direction_label(direction_label(bars, 1, name="_t1"), 3, name="_t3").select("symbol", "trade_date", "_t1", "_t3")
-    scores = settled_scores(spark, root).filter(F.col("pred_prob").isNotNull())
-    rows = scores.join(labelled, on=["symbol", "trade_date"], how="inner")
-    target = F.when(sz.horizon_for_tag() == 1, F.col("_t1")).otherwise(F.col("_t3"))
-    pred = (F.col("pred_prob") > 0.5).cast("int")
-    return rows.withColumn("hit", (pred == target).cast("double"))
+    rows = labelled_rows(spark, root).filter(F.col("pred_prob").isNotNull())
+    return rows.withColumn("hit", ((F.col("pred_prob") > 0.5).cast("int") == F.col("target")).cast("double"))
 
 
 def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
