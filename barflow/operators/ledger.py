@@ -96,10 +96,10 @@ def sweep_ledgers(
 ) -> DataFrame:
     """One sweep-preset ledger per threshold, keyed by ``(*keys, threshold)``.
 
-    The probabilities are computed once; thresholds fan out as rows, and the
-    per-threshold windows reuse the partitioning by series.
+    Rows are shuffled once by series, before each becomes one row for every
+    threshold; the windows of each threshold reuse that partitioning.
     """
-    fanned = df.withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
+    fanned = df.repartition(*keys).withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
     fanned = fanned.withColumn("pred_signal", signal_column("pred_prob", F.col("threshold")))
     return ledger(fanned, keys=(*keys, "threshold"), order=order, lag=1, fee=fee, cap=cap)
 

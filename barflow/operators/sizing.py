@@ -92,7 +92,7 @@ def compare_sizing(
     The three position columns are unpivoted into a ``sizing`` key so one set
     of windows and one aggregation serve all of them.
     """
-    fixed = fixed_position(rows).withColumnRenamed("position", "fixed")
+    fixed = fixed_position(rows.repartition(*keys)).withColumnRenamed("position", "fixed")
     kelly = kelly_position(fixed, params, keys).withColumnRenamed("position", "kelly")
     vol = volatility_position(kelly, keys=keys, order=order).withColumnRenamed("position", "vol")
     base = [*keys, order, "return"]

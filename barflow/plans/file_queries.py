@@ -6,6 +6,8 @@ fresh folder per run, so re-runs never read half-written output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,6 @@ def discover_symbol_files(spark: SparkSession, root: str) -> DataFrame:
     return bf.discover_symbol_files(read_table(spark, root, "bar_files"))
 
 
-def _chosen_lines(spark: SparkSession, root: str):
-    files = read_table(spark, root, "bar_files")
-    chosen = bf.discover_symbol_files(files)
-    picked = files.select("file_id", "content").join(chosen, on="file_id", how="inner")
-    decoded = bf.decode_files(picked)
-    return chosen, bf.file_lines(decoded)
-
-
 def decode_bar_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed bar rows of every usable chosen file (repeats kept); the others are written to a table of rejected files."""
     rows, rejected = bf.load_bar_files(read_table(spark, root, "bar_files"))
@@ -45,26 +39,21 @@ def rejected_bar_files(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_bar_columns(spark: SparkSession, root: str) -> DataFrame:
     """Per chosen file and standard column: the header cell it maps to, and whether any is missing."""
-    chosen, lines = _chosen_lines(spark, root)
-    mapping = bf.header_mapping(lines)
-    per_file = chosen.select("file_id", "path").join(mapping, on="file_id", how="left")
-    stacked = per_file.select(
-        "path",
-        F.explode(
-            F.array(*[F.struct(F.lit(s).alias("standard"), F.col(f"src_{s}").alias("source")) for s in bf.STANDARD])
-        ).alias("_m"),
-    ).select("path", "_m.standard", "_m.source")
-    missing = stacked.groupBy("path").agg(F.bool_or(F.col("source").isNull()).alias("missing_any"))
-    return stacked.join(missing, on="path", how="inner")
-
-
-def load_local_bars(spark: SparkSession, root: str, start: str = "2020-01-01", end: str | None = None, out: str | None = None) -> DataFrame:
+    headed = bf.with_header(bf.decode_files(bf.chosen_files(read_table(spark, root, "bar_files"))))
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("standard"), F.col(f"src_{s}").alias("source")) for s in bf.STANDARD]))
+    missing_any = F.greatest(*[F.col(f"src_{s}").isNull() for s in bf.STANDARD])
+    return headed.select("path", each.alias("_m"), missing_any.alias("missing_any")).select("path", "_m.standard", "_m.source", "missing_any")
+
+
+def load_local_bars(
+    spark: SparkSession, root: str, start: str = "2020-01-01", end: str | None = None, out: str | None = None, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Raw files to a clean bar table: discover, decode, map aliases, reject bad files, repair, winsorize, restrict dates.
 
-    Exact repeated lines count once; remaining same-date rows keep file order.
+    ``symbols`` limits the files that are opened. Exact repeated lines count once; remaining same-date rows keep file order.
     The table is written as Parquet partitioned by symbol and read back.
     """
-    rows, _ = bf.load_bar_files(read_table(spark, root, "bar_files"))
+    rows, _ = bf.load_bar_files(read_table(spark, root, "bar_files"), symbols=symbols)
     rows = rows.groupBy(*BAR_COLUMNS).agg(F.min("line_no").alias("line_no"))
     cleaned = clean_bars(rows, keys=("symbol",), order=["date", "line_no"])
     kept = filter_date_range(cleaned, start, end, col="date").select(*BAR_COLUMNS, "return")

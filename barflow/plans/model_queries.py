@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,16 +122,20 @@ def direction_model(spark: SparkSession, root: str, **settings):
     return model, path
 
 
+def saved_importances(spark: SparkSession, root: str) -> DataFrame:
+    """All factors of the saved direction model by importance; the model is fitted first if there is none."""
+    path = model_path(spark, root)
+    if not path_exists(spark, f"{path}/importances/_SUCCESS"):
+        fit_direction_model(spark, root)
+    return spark.read.parquet(f"{path}/importances")
+
+
 def train_direction_model(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Label, split by date, fit the boosted-tree classifier, save it, and report test accuracy."""
     model, _path, frame = fit_direction_model(spark, root, **settings)
-    scored = md.score(model, frame)
-    hit = (F.col("prediction") == F.col("target")).cast("double")
-    return scored.agg(
-        F.count_if(F.col("split") == "train").cast("long").alias("train_rows"),
-        F.count_if(F.col("split") == "test").cast("long").alias("test_rows"),
-        F.avg(F.when(F.col("split") == "test", hit)).alias("test_accuracy"),
-    )
+    tested = md.accuracy(md.score(model, frame.filter(F.col("split") == "test"))).withColumnsRenamed({"rows": "test_rows", "accuracy": "test_accuracy"})
+    trained = frame.filter(F.col("split") == "train").agg(F.count("*").alias("train_rows"))
+    return trained.join(tested, F.lit(True), "left").select("train_rows", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "test_accuracy")
 
 
 def score_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -167,49 +172,37 @@ def signal_counts_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
-    """The fitted model's factors ranked by importance, top ``top``."""
-    model, _ = direction_model(spark, root)
-    return md.importance_table(spark, model, top)
+    """The saved model's factors ranked by importance, top ``top``."""
+    return saved_importances(spark, root).filter(F.col("rank") <= top)
 
 
-def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Save the model, load it in a new session, and check that it scores every row identically."""
-    model, path = direction_model(spark, root)
-    copy = work_path(spark, "model_copies", fresh=True)
-    md.save_model(model, copy)
+def model_roundtrip(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Fit a model, score every row with it, save it, and compare with the scores of its copy loaded in a new session."""
+    model, path, _ = fit_direction_model(spark, root, **settings)
+    original = md.score(model, factor_table(spark, root), keep=KEY).select(*KEY, F.col("pred_prob").alias("_original"))
+    scores = work_path(spark, "original_scores", fresh=True)
+    original.write.parquet(scores)
     other = spark.newSession()
-    reloaded = md.load_model(copy)
-    rows = factor_table(other, root)
-    first = md.score(model, rows, keep=KEY).withColumnRenamed("pred_prob", "_p0").drop("prediction")
-    again = md.score(reloaded, rows, keep=KEY).drop("prediction")
-    both = again.join(first, on=list(KEY), how="inner")
-    return both.select(*KEY, "pred_prob", (F.col("pred_prob") == F.col("_p0")).alias("same"))
+    reloaded = md.load_model(f"{path}/model", other)
+    again = md.score(reloaded, factor_table(other, root), keep=KEY).drop("prediction")
+    both = again.join(other.read.parquet(scores), on=list(KEY), how="inner")
+    return both.select(*KEY, "pred_prob", (F.col("pred_prob") == F.col("_original")).alias("same"))
 
 
 def purged_cross_validation(spark: SparkSession, root: str, k: int = 5, gap: int = 0, **settings) -> DataFrame:
     """Refit on ``k`` expanding date folds (training ends ``gap`` dates before each test window)."""
     params = {**DEFAULT_MODEL, **settings}
     folds = md.fold_frames(labelled_factors(spark, root), k, gap).persist()
-    results = []
-    for f in range(1, k + 1):
-        fold = folds.filter(F.col("fold") == f)
-        pipeline = md.direction_pipeline(FACTOR_COLUMNS, md.classifier(**params))
-        model, _ = md.fit_timed(pipeline, fold.filter(F.col("role") == "train"))
-        scored = md.score(model, fold)
-        hit = (F.col("prediction") == F.col("target")).cast("double")
-        results.append(
-            scored.agg(
-                F.lit(f).cast("int").alias("fold"),
-                F.count_if(F.col("role") == "train").cast("long").alias("train_rows"),
-                F.count_if(F.col("role") == "test").cast("long").alias("test_rows"),
-                F.avg(F.when(F.col("role") == "test", hit)).alias("accuracy"),
-            ).checkpoint()
-        )
+
+    def judge(f: int) -> DataFrame:
+        train, test = (folds.filter((F.col("fold") == f) & (F.col("role") == role)) for role in ("train", "test"))
+        model, _ = md.fit_timed(md.direction_pipeline(FACTOR_COLUMNS, md.classifier(**params)), train)
+        tested = md.accuracy(md.score(model, test)).select(F.lit(f).alias("fold"), F.lit(train.count()).alias("train_rows"), F.col("rows").alias("test_rows"), "accuracy")
+        return tested.checkpoint()
+
+    results = md.side_by_side(judge, range(1, k + 1))
     folds.unpersist()
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, results)
 
 
 DEFAULT_CANDIDATES = (
@@ -223,6 +216,8 @@ def compare_classifiers(spark: SparkSession, root: str, candidates=DEFAULT_CANDI
     frame = training_frame(spark, root).persist()
     train = frame.filter(F.col("split") == "train")
     test = frame.filter(F.col("split") == "test")
+
+    # One after another, so that their fit times can be compared.
     parts = []
     for order, (name, params) in enumerate(candidates):
         pipeline = md.direction_pipeline(FACTOR_COLUMNS, md.classifier(**{**DEFAULT_MODEL, **params}))
@@ -232,9 +227,7 @@ def compare_classifiers(spark: SparkSession, root: str, candidates=DEFAULT_CANDI
         )
         parts.append(acc.checkpoint())
     frame.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = reduce(DataFrame.unionByName, parts)
     everything = Window.partitionBy()
     base = F.first(F.when(F.col("_order") == 0, F.col("accuracy")), ignorenulls=True).over(everything)
     best = Window.orderBy(F.col("accuracy").desc(), F.col("_order").asc())
@@ -252,16 +245,15 @@ def walk_forward_backtest(spark: SparkSession, root: str, k: int = 5, gap: int =
     """
     params = {**DEFAULT_MODEL, **settings}
     folds = md.fold_frames(labelled_factors(spark, root), k, gap).persist()
-    scored_parts = []
-    for f in range(1, k + 1):
+
+    def out_of_sample(f: int) -> DataFrame:
         fold = folds.filter(F.col("fold") == f)
         pipeline = md.direction_pipeline(FACTOR_COLUMNS, md.classifier(**params))
         model, _ = md.fit_timed(pipeline, fold.filter(F.col("role") == "train"))
         test = fold.filter(F.col("role") == "test").select(*KEY, "fold", "return", "target", *FACTOR_COLUMNS)
-        scored_parts.append(md.score(model, test).select(*KEY, "fold", "return", "target", "pred_prob").checkpoint())
+        return md.score(model, test).select(*KEY, "fold", "return", "target", "pred_prob").checkpoint()
+
+    oos = reduce(DataFrame.unionByName, md.side_by_side(out_of_sample, range(1, k + 1)))
     folds.unpersist()
-    oos = scored_parts[0]
-    for p in scored_parts[1:]:
-        oos = oos.unionByName(p)
     ledger = lg.add_curves(lg.report_ledger(oos, threshold, keys=("symbol",)), keys=("symbol",))
     return ledger.select(*KEY, "fold", "pred_prob", "position", "strategy_return", "equity", "drawdown")

@@ -17,10 +17,9 @@ from barflow.operators import metrics as mt
 from barflow.operators import sizing as sz
 from barflow.operators.cleaning import add_simple_return
 from barflow.operators.labels import date_positions, direction_label
-from barflow.operators.models import importance_table
 from barflow.operators.settle import settle_scores
 from barflow.plans.inputs import PRIMARY_BARS_CTE, SCORES_CTE, primary_bars, settled_scores
-from barflow.plans.model_queries import direction_model
+from barflow.plans.model_queries import saved_importances
 from barflow.session import work_path
 from barflow.sources.tables import read_table, read_written
 
@@ -200,21 +199,25 @@ SELECT model_tag, symbol, threshold, days, total_return, pow(1 + total_return, 2
 FROM agg"""
 
 
-def write_strategy_report(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Write the report's tables and return their folder.
-
-    ``curves`` has the daily curves, ``histogram`` and ``moments`` the returns'
-    distribution per series, and ``importances`` the direction model's
-    factors. The model is fitted first if none of these bars has been saved.
-    """
+def write_return_tables(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Write the report's daily ``curves`` and, from them, each series' ``histogram`` and ``moments``. Returns their folder."""
     base = out or work_path(spark, "strategy_report", fresh=True)
     curves = report_curves(spark, root).select(*ROW_KEY, "strategy_return", "equity", "buy_hold", "drawdown")
     curves.write.parquet(f"{base}/curves")
     written = read_written(spark, f"{base}/curves", curves.schema)
     mt.return_histogram(written, SERIES).write.parquet(f"{base}/histogram")
     mt.return_moments(written, SERIES).write.parquet(f"{base}/moments")
-    model, _ = direction_model(spark, root)
-    importance_table(spark, model, top=None).write.parquet(f"{base}/importances")
+    return base
+
+
+def write_strategy_report(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Write all tables of the report: the return tables and ``importances``, the direction model's factors.
+
+    The importances are those stored with the saved model, which is fitted
+    first if there is none for these bars.
+    """
+    base = write_return_tables(spark, root, out)
+    saved_importances(spark, root).write.parquet(f"{base}/importances")
     return base
 
 
@@ -225,7 +228,7 @@ def strategy_report_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_report_histogram_moments(spark: SparkSession, root: str) -> DataFrame:
     """Fifty bins of each series' daily returns in percent, with their mean and spread, written with the curves."""
-    base = write_strategy_report(spark, root)
+    base = write_return_tables(spark, root)
     moments = spark.read.parquet(f"{base}/moments")
     return spark.read.parquet(f"{base}/histogram").join(moments, list(SERIES))
 

@@ -70,6 +70,14 @@ def discover_symbol_files(files: DataFrame) -> DataFrame:
     return best.select("symbol", F.col("_f.path").alias("path"), F.col("_f.file_id").alias("file_id"))
 
 
+def chosen_files(files: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+    """The chosen files with their content, of all symbols or only those named; no other content is read."""
+    chosen = discover_symbol_files(files)
+    if symbols is not None:
+        chosen = chosen.filter(F.col("symbol").isin(list(symbols)))
+    return files.select("file_id", "content").join(chosen, on="file_id", how="inner")
+
+
 def _decode_first(encodings: Sequence[str]):
     schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("encoding", T.StringType())])
 
@@ -109,29 +117,22 @@ def decode_files(files: DataFrame, encodings: Sequence[str] = ENCODINGS) -> Data
     return decoded.checkpoint()
 
 
-def file_lines(decoded: DataFrame, keep: Sequence[str] = ("file_id", "symbol", "path")) -> DataFrame:
-    """One row per non-blank line: ``pos`` (0-based in the file) and ``line`` without its trailing CR."""
-    exploded = decoded.filter(F.col("text").isNotNull()).select(*keep, F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    exploded = exploded.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    return exploded.filter(F.btrim(F.col("line"), F.lit(" \t\r")) != "")
-
+def with_header(decoded: DataFrame, aliases: dict = ALIASES) -> DataFrame:
+    """Each file with its header, the first line that isn't blank, mapped to the standard columns.
 
-def header_mapping(lines: DataFrame, aliases: dict = ALIASES) -> DataFrame:
-    """Per file: the header cells and, per standard column, the 1-based index of the leftmost matching cell.
-
-    ``src_<name>`` is the matched header text and ``idx_<name>`` its index; both
-    NULL when no cell matches.
+    ``src_<name>`` is the leftmost cell that is an alias of ``<name>`` and
+    ``idx_<name>`` its 1-based place; both are NULL when no cell is. ``missing``
+    lists the standard columns without one. The header is found in the file's
+    own row, before the text is split into lines.
     """
-    head = lines.groupBy("file_id").agg(F.min_by("line", "pos").alias("_header"), F.min("pos").alias("header_pos"))
-    head = head.withColumn("_cells", F.split("_header", ","))
-    cols = {}
-    for std, names in aliases.items():
-        positions = [F.array_position("_cells", a) for a in names]
-        found = F.array_min(F.filter(F.array(*positions), lambda p: p > 0))
-        cols[f"idx_{std}"] = found.cast("int")
-    head = head.withColumns(cols)
-    head = head.withColumns({f"src_{s}": F.try_element_at("_cells", F.col(f"idx_{s}")) for s in aliases})
-    return head.drop("_header", "_cells")
+    blank, line = (F.regexp_extract("text", r"^((?:[ \t\r]*\n)*)([^\n]*)", group) for group in (1, 2))
+    cells = F.split(F.regexp_replace(line, "\r$", ""), ",")
+    heads = decoded.withColumns({"header_pos": F.regexp_count(blank, F.lit("\n")), "_cells": cells})
+    places = {std: F.array_min(F.filter(F.array(*(F.array_position("_cells", a) for a in names)), lambda p: p > 0)) for std, names in aliases.items()}
+    heads = heads.withColumns({f"idx_{std}": place.cast("int") for std, place in places.items()})
+    heads = heads.withColumns({f"src_{std}": F.try_element_at("_cells", F.col(f"idx_{std}")) for std in aliases})
+    missing = F.array_compact(F.array(*(F.when(F.col(f"idx_{std}").isNull(), F.lit(std)) for std in aliases)))
+    return heads.withColumn("missing", missing).drop("_cells")
 
 
 def _cell(cells: Column, idx: str) -> Column:
@@ -143,64 +144,39 @@ def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
-def typed_bar_rows(lines: DataFrame, mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows of the usable files, and the rejected files with their reason.
-
-    A file is rejected when a standard column is missing from its header or
-    when a date cell does not parse; rows with a missing date are dropped.
-    """
-    body = lines.join(mapping, on="file_id", how="inner").filter(F.col("pos") > F.col("header_pos"))
+def typed_lines(headed: DataFrame) -> DataFrame:
+    """Every line after the headers of files with all standard columns, as typed values with the text of its date."""
+    complete = headed.filter(F.col("text").isNotNull() & (F.size("missing") == 0))
+    keep = ["file_id", "symbol", "header_pos", *(f"idx_{c}" for c in STANDARD)]
+    lines = complete.select(*keep, F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(F.col("line_no") > F.col("header_pos"))
+    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", "")).filter(F.btrim(F.col("line"), F.lit(" \t\r")) != "")
     cells = F.split("line", ",")
-    body = body.select(
-        "file_id",
-        "symbol",
-        "path",
-        F.col("pos").alias("line_no"),
-        _cell(cells, "idx_date").alias("_date_text"),
-        *[finite(_cell(cells, f"idx_{c}").try_cast("double")).alias(c) for c in STANDARD[1:]],
-    )
-    body = body.withColumn("date", parse_date(F.col("_date_text")))
-    bad_dates = (
-        body.filter(F.col("_date_text").isNotNull() & F.col("date").isNull())
-        .groupBy("file_id")
-        .agg(F.min("_date_text").alias("bad_date"))
-    )
-    missing = F.filter(
-        F.array(*[F.when(F.col(f"idx_{s}").isNull(), F.lit(s)) for s in STANDARD]), lambda x: x.isNotNull()
-    )
-    heads = mapping.select("file_id", missing.alias("missing"))
-    reasons = heads.join(bad_dates, on="file_id", how="left")
-    rejected = reasons.filter((F.size("missing") > 0) | F.col("bad_date").isNotNull())
-    good = body.join(rejected.select("file_id"), on="file_id", how="left_anti").filter(F.col("date").isNotNull())
-    rows = good.select("symbol", "date", "open", "high", "low", "close", "volume", "line_no")
-    return rows, rejected
+    values = [finite(_cell(cells, f"idx_{c}").try_cast("double")).alias(c) for c in STANDARD[1:]]
+    typed = lines.select("file_id", "symbol", "line_no", _cell(cells, "idx_date").alias("date_text"), *values)
+    return typed.withColumn("date", parse_date(F.col("date_text")))
 
 
-def load_bar_files(files: DataFrame, encodings: Sequence[str] = ENCODINGS) -> tuple[DataFrame, DataFrame]:
-    """Discover, decode and type the chosen bar files.
+def load_bar_files(files: DataFrame, encodings: Sequence[str] = ENCODINGS, symbols: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Discover, decode and type the chosen bar files, of all symbols or only those named.
 
     Returns ``(rows, rejected)``: bar rows ``symbol, date, open, high, low,
     close, volume, line_no`` (repeats kept, ``line_no`` the line in the file),
-    and one row per rejected file with
-    ``path``, ``reason`` and the missing columns or bad date.
+    and one row per rejected file with ``path``, ``reason`` and the missing
+    columns or bad date. A file is rejected when nothing decodes it, when a
+    standard column is missing from its header or when a date cell does not
+    parse; rows with a missing date are dropped. Each file is decoded and split
+    once: what comes out is checkpointed for rows and report.
     """
-    chosen = discover_symbol_files(files)
-    picked = files.select("file_id", "content").join(chosen, on="file_id", how="inner")
-    decoded = decode_files(picked, encodings)
-    lines = file_lines(decoded)
-    mapping = header_mapping(lines)
-    rows, rejected = typed_bar_rows(lines, mapping)
-    undecodable = decoded.filter(F.col("text").isNull()).select(
-        "file_id", F.array().cast("array<string>").alias("missing"), F.lit(None).cast("string").alias("bad_date")
-    )
-    empty = decoded.filter(F.col("text").isNotNull()).join(mapping.select("file_id"), on="file_id", how="left_anti").select(
-        "file_id", F.array(*[F.lit(s) for s in STANDARD]).alias("missing"), F.lit(None).cast("string").alias("bad_date")
-    )
-    all_rejected = rejected.unionByName(undecodable).unionByName(empty).join(chosen, on="file_id", how="inner")
+    headed = with_header(decode_files(chosen_files(files, symbols), encodings))
+    lines = typed_lines(headed).checkpoint()
+    bad = lines.filter(F.col("date_text").isNotNull() & F.col("date").isNull()).groupBy("file_id").agg(F.min("date_text").alias("bad_date"))
+    rows = lines.filter(F.col("date").isNotNull()).join(bad, on="file_id", how="left_anti")
+    missing = F.when(F.col("text").isNull(), F.array().cast("array<string>")).otherwise(F.col("missing"))
+    judged = headed.select("file_id", "path", "symbol", F.col("text").isNull().alias("undecodable"), missing.alias("missing")).join(bad, on="file_id", how="left")
     reason = (
-        F.when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
+        F.when(F.col("undecodable"), F.lit("undecodable"))
+        .when(F.size("missing") > 0, F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
         .when(F.col("bad_date").isNotNull(), F.concat(F.lit("bad date: "), F.col("bad_date")))
-        .otherwise(F.lit("undecodable"))
     )
-    report = all_rejected.select("path", "symbol", reason.alias("reason"), "missing", "bad_date")
-    return rows, report
+    rejected = judged.select("path", "symbol", reason.alias("reason"), "missing", "bad_date").filter(F.col("reason").isNotNull())
+    return rows.select("symbol", "date", "open", "high", "low", "close", "volume", "line_no"), rejected

@@ -12,6 +12,9 @@ line.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,75 +49,51 @@ def _strip(c: Column) -> Column:
 
 def _cell_class(cell: Column) -> Column:
     """The bar column a header cell names, by the first matching mark, else NULL."""
-    out = None
-    for name, marks in HEADER_MARKS:
-        cond = None
-        for m in marks:
-            cond = cell.contains(m) if cond is None else (cond | cell.contains(m))
-        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-    return out
+    cases = [(reduce(or_, (cell.contains(mark) for mark in marks)), name) for name, marks in HEADER_MARKS]
+    return F.coalesce(*(F.when(found, F.lit(name)) for found, name in cases))
+
+
+def with_header(decoded: DataFrame) -> DataFrame:
+    """Each file with its ``lines``, the 1-based place of its header (0 without one) and, per bar column, the 0-based index of its cell."""
+    bare = lambda line: F.btrim(_strip(line), F.lit('"'))
+    files = decoded.withColumn("lines", F.split("text", "\n"))
+    is_header = F.transform("lines", lambda line: bare(line).contains("时间") & bare(line).contains("开盘"))
+    files = files.withColumn("header_pos", F.array_position(is_header, F.lit(True)))
+    cells = F.split(bare(F.try_element_at("lines", F.nullif("header_pos", F.lit(0)).cast("int"))), "\t")
+    files = files.withColumn("_kinds", F.transform(cells, lambda cell: _cell_class(_strip(cell))))
+    last = lambda name: F.array_max(F.transform("_kinds", lambda kind, i: F.when(kind == name, i)))
+    return files.withColumns({f"idx_{c}": last(c) for c in COLUMNS}).drop("_kinds")
 
 
 def parse_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows ``symbol, date, open, high, low, close, volume`` (with ``path``, ``pos``) and rejected files.
 
     ``files`` has ``file_id, path, content``. Files are decoded as GBK only.
+    Each is split and parsed once; the rows are checkpointed, since the list
+    of rejected files needs to know which gave none.
     """
     decoded = decode_files(files.select("file_id", "path", "content"), ("gbk",)).withColumn("symbol", export_symbol())
-    lines = decoded.filter(F.col("text").isNotNull()).select(
-        "file_id", "path", "symbol", F.posexplode(F.split("text", "\n")).alias("pos", "raw")
-    )
-    head_text = F.btrim(_strip(F.col("raw")), F.lit('"'))
-    is_header = head_text.contains("时间") & head_text.contains("开盘")
-    headers = (
-        lines.filter(is_header)
-        .groupBy("file_id")
-        .agg(F.min_by(head_text, F.col("pos")).alias("_h"), F.min("pos").alias("header_pos"))
-    )
-    cells = F.posexplode(F.split("_h", "\t"))
-    classified = headers.select("file_id", "header_pos", cells.alias("_i", "_cell")).withColumn("_kind", _cell_class(_strip(F.col("_cell"))))
-    mapping = (
-        classified.filter(F.col("_kind").isNotNull())
-        .groupBy("file_id", "header_pos")
-        .pivot("_kind", list(COLUMNS))
-        .agg(F.max("_i"))
-    )
-    for c in COLUMNS:
-        if c not in mapping.columns:
-            mapping = mapping.withColumn(c, F.lit(None).cast("int"))
-    mapping = mapping.select("file_id", "header_pos", *[F.col(c).alias(f"idx_{c}") for c in COLUMNS])
-    complete = mapping.filter(F.greatest(*[F.col(f"idx_{c}").isNull().cast("int") for c in COLUMNS]) == 0)
-    complete = complete.withColumn("_max_idx", F.greatest(*[F.col(f"idx_{c}") for c in COLUMNS]))
-
-    body = lines.join(complete, on="file_id", how="inner").filter(F.col("pos") > F.col("header_pos"))
-    line = _strip(F.col("raw"))
-    unquoted = F.when(line.startswith('"') & line.endswith('"'), F.expr("substring(_l, 2, length(_l) - 2)")).otherwise(line)
-    body = body.withColumn("_l", line).withColumn("_l", unquoted).filter(F.col("_l") != "")
-    body = body.withColumn("_parts", F.split("_l", "\t")).filter(F.size("_parts") > F.col("_max_idx"))
+    headed = with_header(decoded)
+    places = [f"idx_{c}" for c in COLUMNS]
+    complete = reduce(and_, (F.col(c).isNotNull() for c in places))
+    body = headed.filter(complete).select("file_id", "path", "symbol", "header_pos", *places, F.posexplode("lines").alias("pos", "raw"))
+    body = body.filter(F.col("pos") >= F.col("header_pos")).withColumn("_l", _strip(F.col("raw")))
+    quoted = F.col("_l").startswith('"') & F.col("_l").endswith('"')
+    body = body.withColumn("_l", F.when(quoted, F.expr("substring(_l, 2, length(_l) - 2)")).otherwise(F.col("_l"))).filter(F.col("_l") != "")
+    body = body.withColumn("_parts", F.split("_l", "\t")).filter(F.size("_parts") > F.greatest(*places))
 
     def part(c: str) -> Column:
         return _strip(F.try_element_at("_parts", F.col(f"idx_{c}") + 1))
 
     values = {c: part(c).try_cast("double") for c in COLUMNS[1:]}
-    body = body.withColumns(values).withColumn("date", F.try_to_date(part("date"), EXPORT_DATE_FORMAT))
-    parsed = body.filter(F.greatest(*[F.col(c).isNull().cast("int") for c in ("date", *COLUMNS[1:])]) == 0)
-    rows = parsed.select(
-        "file_id", "path", "symbol", "pos", "date", *[finite(c).alias(c) for c in COLUMNS[1:]]
-    )
-
-    with_rows = rows.select("file_id").distinct()
+    parsed = body.withColumns(values | {"date": F.try_to_date(part("date"), EXPORT_DATE_FORMAT)})
+    parsed = parsed.filter(reduce(and_, (F.col(c).isNotNull() for c in COLUMNS)))
+    rows = parsed.select("file_id", "path", "symbol", "pos", "date", *[finite(c).alias(c) for c in COLUMNS[1:]]).checkpoint()
     reason = (
-        F.when(F.col("_undecodable"), F.lit("undecodable as GBK"))
-        .when(F.col("header_pos").isNull(), F.lit("no header"))
-        .when(F.col("_complete").isNull(), F.lit("missing column"))
+        F.when(F.col("text").isNull(), F.lit("undecodable as GBK"))
+        .when(F.col("header_pos") == 0, F.lit("no header"))
+        .when(~complete, F.lit("missing column"))
         .otherwise(F.lit("no parsed row"))
     )
-    status = (
-        decoded.select("file_id", "path", F.col("text").isNull().alias("_undecodable"))
-        .join(mapping.select("file_id", "header_pos"), on="file_id", how="left")
-        .join(complete.select("file_id", F.lit(True).alias("_complete")), on="file_id", how="left")
-        .join(with_rows.withColumn("_has_rows", F.lit(True)), on="file_id", how="left")
-    )
-    rejected = status.filter(F.col("_has_rows").isNull()).select("file_id", "path", reason.alias("reason"))
-    good = rows.join(rejected.select("file_id"), on="file_id", how="left_anti")
-    return good, rejected
+    rejected = headed.select("file_id", "path", reason.alias("reason")).join(rows.select("file_id").distinct(), on="file_id", how="left_anti")
+    return rows, rejected

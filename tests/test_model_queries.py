@@ -125,3 +125,16 @@ def test_signal_table_and_its_counts(spark):
     assert len(rows) == mq.factor_table(spark, root).count()
     assert all(0 <= r.pred_prob <= 1 and r.pred_signal == int(r.pred_prob > 0.55) for r in rows)
     assert {r.pred_signal: r.rows for r in counts.collect()} == {s: sum(r.pred_signal == s for r in rows) for s in {r.pred_signal for r in rows}}
+
+
+def test_a_reloaded_model_scores_identically(spark):
+    root = data_root("sf0.001")
+    rows = mq.model_roundtrip(spark, root, **SMALL).collect()
+    assert len(rows) == mq.factor_table(spark, root).count() and all(r.same for r in rows)
+
+
+def test_walk_forward_windows_follow_their_training(spark):
+    root = data_root("sf0.001")
+    rows = mq.walk_forward_backtest(spark, root, k=3, **SMALL).orderBy("symbol", "trade_date").collect()
+    assert {r.fold for r in rows} == {1, 2, 3} and all(r.drawdown <= 0 and r.equity > 0 for r in rows)
+    assert all(a.fold <= b.fold for a, b in zip(rows, rows[1:]) if a.symbol == b.symbol)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from collections import defaultdict
 
 import pytest
 
@@ -49,3 +50,26 @@ def test_report_has_importances_without_a_saved_model(spark, tmp_path, monkeypat
     importances = spark.read.parquet(f"{base}/importances")
     assert importances.count() == len(FACTOR_COLUMNS)
     assert all(spark.read.parquet(f"{base}/{table}").count() for table in ("curves", "histogram", "moments"))
+
+
+def test_kelly_labels_look_ahead_over_all_bars(spark):
+    """Hit rates by a plain count over direction labels that are taken from the bars alone."""
+    root = data_root("odd")
+    labels = {}
+    for horizon in (1, 3):
+        bars = q.direction_label(q.primary_bars(spark, root, "close"), horizon).collect()
+        labels |= {(horizon, r.symbol, r.trade_date): r.target for r in bars}
+    hits = defaultdict(list)
+    for r in q.settled_scores(spark, root).filter("pred_prob is not null").collect():
+        target = labels.get((1 if "_h1_" in r.model_tag else 3, r.symbol, r.trade_date))
+        if target is not None:
+            hits[r.model_tag, r.symbol].append((r.pred_prob > 0.5) == target)
+    got = {(r.model_tag, r.symbol): r.p for r in q.kelly_parameters(spark, root).collect()}
+    assert got == pytest.approx({key: sum(found) / len(found) for key, found in hits.items()})
+
+
+def test_a_series_of_one_value_fills_the_middle_bin(spark):
+    values = [(i, v) for i, v in enumerate([0.0, 0.1, 0.013, -0.0217, 0.0333, 1 / 3, 0.07, 1e-9]) for _ in range(2)]
+    frame = spark.createDataFrame(values, "s int, strategy_return double")
+    full = q.mt.return_histogram(frame, ("s",)).filter("rows > 0").collect()
+    assert [(r.bin, r.rows) for r in full] == [(26, 2)] * 8
