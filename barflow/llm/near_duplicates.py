@@ -1,6 +1,9 @@
 """Groups of near-duplicate documents by consistent weighted sampling over TF-IDF shingles.
 
-Each document is a weighted set of five-word shingles. Improved consistent
+Each document is a weighted set of five-word shingles. A shingle's weight is
+its count times its inverse document frequency, taken over documents that are
+no copies of each other: boilerplate counts for less, the text of a large group
+of copies doesn't. Improved consistent
 weighted sampling draws the same sample from two documents with a probability
 equal to their weighted Jaccard similarity; samples are banded into buckets,
 and a pair from one bucket counts only if its true similarity reaches the
@@ -15,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +31,18 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares a bucket with probability 1 - (1 - 0.8**3)**16 = 0.99999.
 BANDS, BAND_ROWS = 16, 3
-#: Shingles weigh the same until they stand in half of all documents: a group of copies may hold a
-#: third of a corpus, and its own text must not count as boilerplate.
-FREQUENT_SHARE = 0.5
-#: Documents without any shared text that every count assumes besides the given ones, for small tables.
-PRIOR_DOCUMENTS = 1000
+#: Document frequencies are told apart from this share of documents on; rarer shingles all weigh the most.
+LEAST_SHARE = 0.01
+#: Documents without any shared text that every frequency assumes besides the given ones.
+PRIOR_DOCUMENTS = 100
 #: Counters of a task's summary of frequent shingles. Shares are too low by S / COUNTERS at most, S shingles being the mean of a document.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
+#: Two documents of similarity 0.8 share one of these bands of plain min-hashes with probability 1 - (1 - 0.8**2)**8 = 0.9997.
+COPY_BANDS, COPY_ROWS = 8, 2
 #: Documents of a bucket that all its others are compared with in the first turn.
 HEADS = 3
+#: Turns with heads. All pairs that they leave are compared afterwards, so this only bounds the number of jobs.
+TURNS = 10
 #: Documents outside a bucket's largest group up to which each pair is compared by itself, and not in blocks.
 FEW = 32
 #: Size of a block of documents: characters, and so many more per document.
@@ -76,20 +81,65 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(known) > COUNTERS:
             counts -= np.partition(counts, -COUNTERS - 1)[-COUNTERS - 1]
             known, counts = known[counts > 0], counts[counts > 0]
-    often = counts >= max(1, rows // 100)
+    often = counts >= LEAST_SHARE / 10 * rows
     yield pa.RecordBatch.from_arrays([pa.array(np.append(known[often].astype(np.int64), -1)), pa.array(np.append(counts[often], rows))], ["shingle", "n"])
 
 
+def _first_of_each(text: np.ndarray) -> np.ndarray:
+    """Indexes where a new text begins."""
+    return np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])) if len(text) else np.zeros(0, np.int64)
+
+
+def _survey(frequent):
+    """Per text with words: bands of plain min-hashes, and which of the ``frequent`` shingles it has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds = mix(np.arange(1001, 1001 + COPY_BANDS * COPY_ROWS, dtype=np.uint64))
+        for part in slices(batches):
+            keys = shingles(part.column("text"))[0]
+            text, ids = (keys >> _ID_BITS).astype(np.int64), keys & _ID
+            first = _first_of_each(text)
+            if not len(first):
+                continue
+            smallest = np.stack([np.minimum.reduceat((ids ^ seed) * (seed | np.uint64(1)) >> np.uint64(8), first) for seed in seeds], 1)
+            ends = np.arange(1, len(first) * COPY_BANDS + 1) * COPY_ROWS
+            bands = mix(range_hashes(mix(smallest.ravel()), ends - COPY_ROWS, ends).reshape(-1, COPY_BANDS) + np.arange(COPY_BANDS, dtype=np.uint64))
+            known = frequent.value
+            at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+            has = known[at] == ids
+            ends = np.cumsum(np.add.reduceat(has, first, dtype=np.int64))
+            lists = (
+                pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * COPY_BANDS), pa.array(bands.view(np.int64).ravel())),
+                pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(at[has].astype(np.int32))),
+            )
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text[first])), *lists], ["id", "bands", "frequent"])
+
+    return run
+
+
 def discounted_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in more than ``FREQUENT_SHARE`` of the documents, sorted, and their inverse document frequency relative to all others.
+    """Shingles in more than ``LEAST_SHARE`` of the documents, sorted, and their inverse document frequency relative to all others.
 
-    There are at most mean distinct shingles of a document / FREQUENT_SHARE of them.
+    There are at most mean distinct shingles of a document / LEAST_SHARE of
+    them. They are found over all documents, then counted over those that
+    come first in all their bands: of a group of copies, hardly more than one.
     """
     counts = stored(texts.select("text").mapInArrow(_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "frequent-shingles")
-    documents = (counts.where("shingle = -1").agg(F.sum("n")).first()[0] or 0) + PRIOR_DOCUMENTS
-    rows = counts.where((F.col("shingle") >= 0) & (F.col("n") > FREQUENT_SHARE * documents)).orderBy("shingle").collect()
-    share = np.array([row.n for row in rows], float) / documents
-    return np.array([row.shingle for row in rows], np.uint64), np.log1p(1 / share) / np.log1p(1 / FREQUENT_SHARE)
+    documents = counts.where("shingle = -1").agg(F.sum("n")).first()[0] or 0
+    rows = counts.where((F.col("shingle") >= 0) & (F.col("n") > LEAST_SHARE * documents)).select("shingle").orderBy("shingle").collect()
+    frequent = np.array([row.shingle for row in rows], np.uint64)
+    if not len(frequent):
+        return frequent, np.zeros(0)
+    surveyed = texts.mapInArrow(_survey(texts.sparkSession.sparkContext.broadcast(frequent)), "id long, bands array<long>, frequent array<int>")
+    surveyed = stored(surveyed, "surveyed-texts")
+    leaders = surveyed.select("id", F.explode("bands").alias("band")).groupBy("band").agg(F.min("id").alias("id"))
+    originals = stored(leaders.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") == COPY_BANDS).select("id"), "original-texts")
+    found = surveyed.where(F.size("frequent") > 0).join(originals, "id").select(F.explode("frequent").alias("place")).groupBy("place").agg(F.count("*").alias("n"))
+    share = np.zeros(len(frequent))
+    for row in found.collect():
+        share[row.place] = row.n
+    share = np.maximum(share / (originals.count() + PRIOR_DOCUMENTS), LEAST_SHARE)
+    return frequent, np.log1p(1 / share) / np.log1p(1 / LEAST_SHARE)
 
 
 def _weights(keys: np.ndarray, counts: np.ndarray, discounts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -133,7 +183,7 @@ def _sign(discounts):
         for part in slices(batches):
             keys, counts, whole = shingles(part.column("text"))
             text = (keys >> _ID_BITS).astype(np.int64)
-            first = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]])) if len(text) else np.zeros(0, np.int64)
+            first = _first_of_each(text)
             buckets = np.zeros((0, BANDS), np.int64)
             if len(first):
                 rows = np.ascontiguousarray(samples(keys & _ID, _weights(keys, counts, discounts.value), first)).view(np.uint64).reshape(-1, BAND_ROWS)
@@ -300,7 +350,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         moved = groups.join(merged.toDF("root", "new"), "root", "left").select("node", F.coalesce("new", "root").alias("root"))
         return stored(moved.union(merged.where("node != root")), "groups")
 
-    for turn in count():
+    for turn in range(TURNS):
         members = entries.join(groups.toDF("id", "root"), "id", "left").select("id", "bucket", "company", F.coalesce("root", "id").alias("class"))
         pairs = members.join(_heads(members, turn), "bucket").select("id", "class", F.explode("heads").alias("head"))
         pairs = stored(pairs.where("class != head.class").select("id", "class", F.col("head.id").alias("other"), F.col("head.class").alias("other_class")).distinct(), "candidate-pairs")
@@ -308,25 +358,31 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         if found.isEmpty():
             break
         groups = joined(found)
-    pairs, crowded = _unlinked(members.select("id", "bucket", "class"))
-    blocks = _in_blocks(crowded, candidates).groupBy("bucket", "low", "high")
+    members = entries.join(groups.toDF("id", "root"), "id", "left").select("id", "bucket", F.coalesce("root", "id").alias("class"))
+    pairs, crowded = _unlinked(members)
+    # Dealt out anew, or all blocks of a bucket would stay in the task that joined them.
+    blocks = _in_blocks(crowded, candidates).repartition("bucket", "low", "high").groupBy("bucket", "low", "high")
     in_blocks = blocks.applyInArrow(_similar_in_blocks(discounts, similarity), "node long, root long")
     found = stored(linked(pairs).union(in_blocks).distinct(), "last-links")
     if not found.isEmpty():
         groups = joined(found)
-    classes = documents.join(groups.toDF("doc_id", "root"), "doc_id", "left")
+    classes = documents.select("doc_id").join(groups.toDF("doc_id", "root"), "doc_id", "left")
     return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
 
 
 def keep_one_of_each_class(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The row of ``documents`` with the smallest ``doc_id`` of each group of near duplicates, with all its columns.
 
-    Of rows that share a ``doc_id`` one stays. Rows with a null ``doc_id`` all stay.
+    Of rows that share a ``doc_id`` one with the last text in code-point order
+    stays, so none without text if another has some. Rows with a null
+    ``doc_id`` all stay.
     """
     classes = near_duplicate_classes(documents, similarity)
     gone = classes.where("doc_id != class_id").select("doc_id").distinct()
-    left = documents.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return left.select(documents.columns).union(documents.where("doc_id is null"))
+    left = documents.where("doc_id is not null").join(gone, "doc_id", "left_anti")
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    left = left.groupBy("doc_id").agg(F.max_by(row, F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    return left.union(documents.where("doc_id is null"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
