@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.storage import read_documents
+from barflow.llm.storage import filter_in_arrow, read_documents
 from barflow.llm.text_arrays import ALPHANUMERIC, LOWER, flat_bytes, slices, words_of
 
-#: Text of benchmark items that one automaton holds; more items make more passes over the documents.
-BLOCK_CHARACTERS = 20_000_000
+#: Text of benchmark items that one automaton holds, about 360 MB in each Python worker; more items make more passes over the documents.
+BLOCK_CHARACTERS = 1_000_000
 _NORMAL = bytes(np.where(ALPHANUMERIC, LOWER, 0x20).astype(np.uint8))
 
 
@@ -150,7 +150,7 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, length: int
     """
     spark = documents.sparkSession
     for block in _blocks(benchmark):
-        documents = documents.mapInArrow(_clean(spark.sparkContext.broadcast(item_windows(block, length))), documents.schema)
+        documents = filter_in_arrow(documents, _clean(spark.sparkContext.broadcast(item_windows(block, length))))
     return documents
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.storage import held_out, read_documents
+from barflow.llm.storage import filter_in_arrow, held_out, read_documents
 from barflow.llm.text_arrays import flat_bytes, mix, slices
 
 #: N-grams in a profile, and in the list of a text.
@@ -162,7 +162,7 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     profiles = learn_profiles(documents)
     if not profiles.languages:
         return documents
-    return documents.mapInArrow(_identified(documents.sparkSession.sparkContext.broadcast(profiles)), documents.schema)
+    return filter_in_arrow(documents, _identified(documents.sparkSession.sparkContext.broadcast(profiles)))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

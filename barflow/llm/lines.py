@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.storage import read_documents, stored
+from barflow.llm.storage import all_columns, read_documents, stored
 
 #: Distinct sites from which on a line is boilerplate.
 MIN_SITES = 10
@@ -20,7 +20,8 @@ LAST_ID = (1 << 63) - 1
 
 
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    """Hash of a line without the white space around it, a carriage return at its end included."""
+    return F.xxhash64(F.trim(line, F.lit(" \t\x0b\f\r")))
 
 
 def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -50,7 +51,7 @@ def remove_boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -
     boilerplate = stored(boilerplate_lines(documents, min_sites), "boilerplate-lines")
     lines = documents.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.explode(F.split("text", "\n")).alias("line")).select("id", _key(F.col("line")).alias("line"))
     removed = lines.join(boilerplate, "line").where("id > first_id").groupBy("id").agg(F.collect_set("line").alias("lines"))
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"))
+    rows = documents.select(F.struct(*all_columns(documents)).alias("row"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"))
     text = F.col("row.text")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("lines", _key(line))), "\n")
     cut = rows.join(removed, "id", "left").select("row", F.when(F.col("lines").isNull(), text).otherwise(kept).alias("kept"))

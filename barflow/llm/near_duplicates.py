@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.storage import read_documents, stored
+from barflow.llm.storage import all_columns, read_documents, stored
 from barflow.llm.text_arrays import ALPHANUMERIC, LOWER, flat_bytes, lookup, mix, range_hashes, slices, window_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -380,7 +380,7 @@ def keep_one_of_each_class(documents: DataFrame, similarity: float = SIMILARITY)
     classes = near_duplicate_classes(documents, similarity)
     gone = classes.where("doc_id != class_id").select("doc_id").distinct()
     left = documents.where("doc_id is not null").join(gone, "doc_id", "left_anti")
-    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    row = F.struct(*all_columns(documents))
     left = left.groupBy("doc_id").agg(F.max_by(row, F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
     return left.union(documents.where("doc_id is null"))
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def all_columns(frame: DataFrame) -> list[Column]:
+    """Every column of a frame, also those with dots in their names."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in frame.columns]
+
+
+def filter_in_arrow(frame: DataFrame, keep: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """The rows that ``keep`` passes on, with all columns. Names with special characters are changed only on the way."""
+    plain = frame.toDF(*(name if name.isidentifier() else f"_column_{i}" for i, name in enumerate(frame.columns)))
+    return plain.mapInArrow(keep, plain.schema).toDF(*frame.columns)
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The document table below ``root``."""
     return spark.read.parquet(f"{root}/documents.parquet")

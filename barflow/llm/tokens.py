@@ -1,9 +1,11 @@
 """Byte-level BPE over whole columns of text, and back.
 
-Texts are cut into slices without a regular expression: every character gets
-a class, and whether a slice starts at a character follows from the classes
-around it. Equal slices are merged once, all new ones of a batch side by side,
-and kept in a cache.
+Texts are cut into slices without a regular expression. Every character gets a
+class, and each class is a function from the state of the slice before it to
+the state after it. Composing functions is associative, so blocks of characters
+are composed side by side, the blocks' functions are joined by a scan, and then
+every character knows its state and whether a slice starts there. Equal slices
+are merged once, all new ones of a batch side by side, and kept in a cache.
 """
 
 from __future__ import annotations
@@ -46,27 +48,73 @@ def character_classes() -> np.ndarray:
     return table
 
 
-def slice_starts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Marks the characters that start a slice; ``offsets`` are the texts' first characters and the end."""
+#: Classes beyond the first three. An apostrophe may open a contraction with one or two letters; white
+#: space belongs to what follows only if it is the last before something else, and joins it only if it is a blank.
+SHORT, LONG, WHITE, GAP, BLANK = range(3, 8)
+CLASSES = 8
+#: States of the slice that a character leaves open; LAST is one letter, NEXT_TO_LAST two before the end of a contraction.
+IN_OTHER, IN_LETTERS, IN_NUMBERS, IN_WHITE, AFTER_BLANK, LAST, NEXT_TO_LAST, CLOSED = range(8)
+#: Characters whose functions are composed one after another, in all blocks at once.
+BLOCK = 64
+
+
+@lru_cache(1)
+def transitions() -> tuple[np.ndarray, np.ndarray]:
+    """By class and state before: the state after, and whether a slice starts. Classes from ``CLASSES`` on begin a text."""
+    after = np.zeros((2 * CLASSES, 8), np.uint8)
+    starts = np.ones((2 * CLASSES, 8), bool)
+    opened = {OTHER: IN_OTHER, LETTER: IN_LETTERS, NUMBER: IN_NUMBERS, SHORT: LAST, LONG: NEXT_TO_LAST, WHITE: IN_WHITE, GAP: CLOSED, BLANK: AFTER_BLANK}
+    for kind, state in opened.items():
+        after[[kind, kind + CLASSES]] = state
+    goes_on = [(kind, before, opened[kind]) for kind, own in ((OTHER, IN_OTHER), (LETTER, IN_LETTERS), (NUMBER, IN_NUMBERS)) for before in (own, AFTER_BLANK)]
+    # within other characters, or after a blank, an apostrophe is one of them
+    goes_on += [(kind, before, IN_OTHER) for kind in (SHORT, LONG) for before in (IN_OTHER, AFTER_BLANK)]
+    goes_on += [(LETTER, LAST, CLOSED), (LETTER, NEXT_TO_LAST, LAST), (WHITE, IN_WHITE, IN_WHITE)]
+    for kind, before, state in goes_on:
+        after[kind, before], starts[kind, before] = state, False
+    return after, starts
+
+
+def slice_classes(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Class of every character, from itself and the few after it; ``offsets`` are the texts' first characters and the end."""
     kinds = character_classes()[codes]
     edge = np.zeros(len(codes) + 3, bool)
     edge[offsets] = True
-    before, solid_next, blank_before = np.full(len(codes), OTHER, np.uint8), np.zeros(len(codes), bool), np.zeros(len(codes), bool)
-    before[1:], blank_before[1:] = kinds[:-1], codes[:-1] == 0x20
-    solid_next[:-1] = kinds[1:] != SPACE
-    solid_next &= ~edge[1 : len(codes) + 1]
-    start = np.where(kinds == SPACE, (before != SPACE) | solid_next, (before != kinds) & ~blank_before)
-    start |= edge[: len(codes)]
-    quotes = np.flatnonzero((codes == ord("'")) & start)
+    white = kinds == SPACE
+    before_solid = np.append(~white[1:], False) & ~edge[1 : len(codes) + 1]
+    kinds = np.where(white, np.where(before_solid, np.where(codes == 0x20, BLANK, GAP), WHITE), kinds).astype(np.uint8)
+    quotes = np.flatnonzero(codes == ord("'"))
     padded = np.concatenate([codes, np.zeros(3, codes.dtype)])
     for ending in CONTRACTIONS:
         found = quotes
         for i, letter in enumerate(ending, 1):
             found = found[(padded[found + i] == ord(letter)) & ~edge[found + i]]
-        start[found + 1] = False
-        after = found + 1 + len(ending)
-        start[after[after < len(codes)]] = True
-    return start
+        kinds[found] = SHORT if len(ending) == 1 else LONG
+    kinds[offsets[:-1][offsets[:-1] < offsets[1:]]] += CLASSES
+    return kinds
+
+
+def slice_starts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks the characters that start a slice."""
+    after, starts = (table.ravel() for table in transitions())
+    kinds = slice_classes(codes, offsets)
+    # one row for each place in a block, one column for each block; the filling at the end is never read
+    steps = np.zeros(-(-len(kinds) // BLOCK) * BLOCK, np.uint8)
+    steps[: len(kinds)] = kinds
+    steps = np.ascontiguousarray(steps.reshape(-1, BLOCK).T) * np.uint8(8)
+    composed = np.tile(np.arange(8, dtype=np.uint8), (steps.shape[1], 1))
+    for step in steps:
+        composed = after[step[:, None] + composed]
+    reach = 1
+    while reach < len(composed):
+        composed[reach:] = np.take_along_axis(composed[reach:], composed[:-reach].astype(np.intp), 1)
+        reach *= 2
+    state = np.append(np.uint8(0), composed[:-1, 0])
+    marks = np.empty(steps.shape, bool)
+    for place, step in enumerate(steps):
+        at = step + state
+        marks[place], state = starts[at], after[at]
+    return marks.T.ravel()[: len(kinds)]
 
 
 def parse_ranks(ranks: bytes) -> dict[bytes, int]:
@@ -186,6 +234,10 @@ class Vocabulary:
         counts = self.cached_counts[rows]
         total = np.concatenate([[0], np.cumsum(counts)])
         ids = self.cached_ids[np.arange(total[-1]) + np.repeat(self.cached_first[rows] - total[:-1], counts)]
+        if not np.array_equal(self.decode(ids)[0], data):
+            # Different slices can be made to have the same hash. Then every one is merged by itself.
+            ids, counts = self.merge(data, starts, ends)
+            total = np.concatenate([[0], np.cumsum(counts)])
         return ids, total[np.searchsorted(starts, offsets)]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,9 +262,11 @@ def _encode(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(ranks.value)
         for part in slices(batches):
-            ids, first = vocab.encode(*flat_bytes(part.column("text")))
-            tokens = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], ["doc_id", "tokens"])
+            data, offsets = flat_bytes(part.column("text"))
+            ids, first = vocab.encode(data, offsets)
+            ends = np.cumsum(vocab.lengths[ids]) - np.repeat(offsets[:-1], np.diff(first))
+            lists = (pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.int32))) for values in (ids, ends))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *lists], ["doc_id", "tokens", "ends"])
 
     return run
 
@@ -243,15 +297,17 @@ def _decode(ranks):
     return run
 
 
-def encode_texts(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def encode_texts(documents: DataFrame, ranks_path: str | None = None, with_ends: bool = False) -> DataFrame:
     """Per row of ``documents``: doc_id and tokens, the ids of its whole text without special tokens.
 
-    Null and empty texts have no tokens. Other columns are ignored; repeated
+    ``with_ends`` adds ends, the offset in the text's UTF-8 bytes at which each
+    token ends and the next one begins, which locates tokens in the text. Null and empty texts have no tokens. Other columns are ignored; repeated
     rows are encoded one by one.
     """
     spark = documents.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
-    return documents.select("doc_id", "text").mapInArrow(_encode(ranks), "doc_id long, tokens array<int>")
+    encoded = documents.select("doc_id", "text").mapInArrow(_encode(ranks), "doc_id long, tokens array<int>, ends array<int>")
+    return encoded if with_ends else encoded.drop("ends")
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
