@@ -35,14 +35,14 @@ BANDS, BAND_ROWS = 16, 3
 LEAST_SHARE = 0.01
 #: Documents without any shared text that every frequency assumes besides the given ones.
 PRIOR_DOCUMENTS = 100
-#: Counters of a task's summary of frequent shingles. Shares are too low by S / COUNTERS at most, S shingles being the mean of a document.
+#: Counters of a task's summary of frequent shingles: many times the mean shingles of a document / LEAST_SHARE.
 COUNTERS = 1 << 18
-#: Two documents of similarity 0.8 share one of these bands of plain min-hashes with probability 1 - (1 - 0.8**2)**8 = 0.9997.
-COPY_BANDS, COPY_ROWS = 8, 2
+#: Two documents of similarity 0.8 share one of these bands of plain min-hashes with probability 1 - (1 - 0.8**2)**5 = 0.994.
+COPY_BANDS, COPY_ROWS = 5, 2
 #: Documents of a bucket that all its others are compared with in the first turn.
 HEADS = 3
-#: Turns with heads. All pairs that they leave are compared afterwards, so this only bounds the number of jobs.
-TURNS = 10
+#: Turns with heads. They only gather large groups: all pairs that they leave are compared afterwards.
+TURNS = 2
 #: Documents outside a bucket's largest group up to which each pair is compared by itself, and not in blocks.
 FEW = 32
 #: Size of a block of documents: characters, and so many more per document.
@@ -71,7 +71,11 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's most frequent shingles by the number of its texts with them, in bounded memory (Misra and Gries)."""
+    """A task's most frequent shingles by the number of its texts with them, in bounded memory (Misra and Gries).
+
+    Those in less than half the least share of its texts are left out, so no
+    share over all tasks is too low by more than that.
+    """
     known, counts, rows = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
     for part in slices(batches):
         rows += part.num_rows
@@ -81,7 +85,7 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(known) > COUNTERS:
             counts -= np.partition(counts, -COUNTERS - 1)[-COUNTERS - 1]
             known, counts = known[counts > 0], counts[counts > 0]
-    often = counts >= LEAST_SHARE / 10 * rows
+    often = counts > LEAST_SHARE / 2 * rows
     yield pa.RecordBatch.from_arrays([pa.array(np.append(known[often].astype(np.int64), -1)), pa.array(np.append(counts[often], rows))], ["shingle", "n"])
 
 
@@ -91,12 +95,14 @@ def _first_of_each(text: np.ndarray) -> np.ndarray:
 
 
 def _survey(frequent):
-    """Per text with words: bands of plain min-hashes, and which of the ``frequent`` shingles it has."""
+    """Per text with any of the ``frequent`` shingles: which it has, and bands of plain min-hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mix(np.arange(1001, 1001 + COPY_BANDS * COPY_ROWS, dtype=np.uint64))
         for part in slices(batches):
-            keys = shingles(part.column("text"))[0]
+            keys, known = shingles(part.column("text"))[0], frequent.value
+            has = known[np.minimum(np.searchsorted(known, keys & _ID), len(known) - 1)] == keys & _ID
+            keys = keys[np.isin(keys >> _ID_BITS, keys[has] >> _ID_BITS)]
             text, ids = (keys >> _ID_BITS).astype(np.int64), keys & _ID
             first = _first_of_each(text)
             if not len(first):
@@ -104,7 +110,6 @@ def _survey(frequent):
             smallest = np.stack([np.minimum.reduceat((ids ^ seed) * (seed | np.uint64(1)) >> np.uint64(8), first) for seed in seeds], 1)
             ends = np.arange(1, len(first) * COPY_BANDS + 1) * COPY_ROWS
             bands = mix(range_hashes(mix(smallest.ravel()), ends - COPY_ROWS, ends).reshape(-1, COPY_BANDS) + np.arange(COPY_BANDS, dtype=np.uint64))
-            known = frequent.value
             at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
             has = known[at] == ids
             ends = np.cumsum(np.add.reduceat(has, first, dtype=np.int64))
@@ -120,13 +125,14 @@ def _survey(frequent):
 def discounted_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles in more than ``LEAST_SHARE`` of the documents, sorted, and their inverse document frequency relative to all others.
 
-    There are at most mean distinct shingles of a document / LEAST_SHARE of
-    them. They are found over all documents, then counted over those that
-    come first in all their bands: of a group of copies, hardly more than one.
+    There are at most twice the mean distinct shingles of a document /
+    LEAST_SHARE of them. They are found over all documents, then counted over
+    those that come first in all their bands: of a group of copies, hardly more
+    than one.
     """
     counts = stored(texts.select("text").mapInArrow(_frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "frequent-shingles")
     documents = counts.where("shingle = -1").agg(F.sum("n")).first()[0] or 0
-    rows = counts.where((F.col("shingle") >= 0) & (F.col("n") > LEAST_SHARE * documents)).select("shingle").orderBy("shingle").collect()
+    rows = counts.where((F.col("shingle") >= 0) & (F.col("n") > LEAST_SHARE / 2 * documents)).select("shingle").orderBy("shingle").collect()
     frequent = np.array([row.shingle for row in rows], np.uint64)
     if not len(frequent):
         return frequent, np.zeros(0)
@@ -134,11 +140,12 @@ def discounted_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     surveyed = stored(surveyed, "surveyed-texts")
     leaders = surveyed.select("id", F.explode("bands").alias("band")).groupBy("band").agg(F.min("id").alias("id"))
     originals = stored(leaders.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") == COPY_BANDS).select("id"), "original-texts")
-    found = surveyed.where(F.size("frequent") > 0).join(originals, "id").select(F.explode("frequent").alias("place")).groupBy("place").agg(F.count("*").alias("n"))
+    found = surveyed.join(originals, "id").select(F.explode("frequent").alias("place")).groupBy("place").agg(F.count("*").alias("n"))
     share = np.zeros(len(frequent))
     for row in found.collect():
         share[row.place] = row.n
-    share = np.maximum(share / (originals.count() + PRIOR_DOCUMENTS), LEAST_SHARE)
+    copies = surveyed.count() - originals.count()
+    share = np.maximum(share / (documents - copies + PRIOR_DOCUMENTS), LEAST_SHARE)
     return frequent, np.log1p(1 / share) / np.log1p(1 / LEAST_SHARE)
 
 
