@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from barflow.plans import factor_queries as q
@@ -37,3 +39,14 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     root = data_root(scale)
     compare_with_sql(job(spark, root), sql, root, key_cols=2, rel=1e-6, abs_tol=1e-7)
+
+
+@pytest.mark.parametrize(
+    "job,unused",
+    [(q.rsi_wilder, "open volume"), (q.kdj, "open volume"), (q.commodity_channel_index, "open volume"), (q.williams_r, "open volume"), (q.amplitude, "open volume"), (q.moving_averages, "open high low volume")],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_scans_read_only_the_needed_columns(spark, job, unused):
+    plan = job(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    read = set(re.findall(r"(\w+)#", "".join(re.findall(r"FileScan parquet \[([^\]]*)\]", plan))))
+    assert "close" in read and not read & set(unused.split())
