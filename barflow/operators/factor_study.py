@@ -1,4 +1,4 @@
-"""Studies of a factor table's columns: which say the same, and which foretell returns.
+"""Studies of a factor table's columns: which say the same, which foretell returns, and which have drifted.
 
 Correlations of all pairs come from one pass. Each task keeps the means and the
 matrix of co-moments of its own rows, and those merge exactly, so the shuffle
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.functions import ratio
+from barflow.functions import ratio, running
 
 _MOMENTS_SCHEMA = "a int, b int, n long, mean_a double, mean_b double, product double, same_a double, same_b double"
 
@@ -80,3 +80,45 @@ def rank_correlations(table: DataFrame, columns: Sequence[str], forward: str, da
     rows = rows.withColumn("_rank", _mean_rank("_value", day, "factor"))
     ic = ratio(F.covar_pop("_rank", "_forward"), F.stddev_pop("_rank") * F.stddev_pop("_forward"))
     return rows.groupBy(day, "factor").agg(ic.alias("ic"))
+
+
+def _cell_counts(cuts: Sequence[np.ndarray]):
+    """Rows of each side by column and the first cut that is not below the value; the first field tells the side (0 or 1)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros((2, len(own) + 1), np.int64) for own in cuts]
+        for batch in batches:
+            side = batch.column(0).to_numpy(zero_copy_only=False)
+            for own, count, column in zip(cuts, counts, batch.columns[1:]):
+                cell = np.searchsorted(own, column.to_numpy(zero_copy_only=False))
+                count += np.bincount(side * count.shape[1] + cell, minlength=count.size).reshape(count.shape)
+        for i, count in enumerate(counts):
+            cell = np.flatnonzero(count.any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cell), i)), pa.array(cell), *(pa.array(n[cell]) for n in count)], ["column", "cell", "before", "after"])
+
+    return run
+
+
+def distribution_shifts(table: DataFrame, columns: Sequence[str], later: Column, steps: int = 250) -> DataFrame:
+    """factor, rows before and after, and drift: how far the distribution of each column has moved between the two.
+
+    ``later`` tells the sides apart. Drift is the largest difference between the
+    shares of both sides at or below any value; it is NULL if a side has no
+    rows. Shares are exact at about ``steps`` quantiles of either side, so drift
+    is at most ``1 / steps`` too small, plus the error of the quantiles. No
+    column is sorted, and the shuffle carries at most one row for each task,
+    column and quantile. All columns must have all values.
+    """
+    sides = table.select(later.cast("int").alias("_later"), *(F.col(c).cast("double") for c in columns))
+    shares = [i / steps for i in range(steps + 1)]
+    quantiles = sides.groupBy("_later").agg(*(F.percentile_approx(c, shares, 40 * steps).alias(c) for c in columns)).collect()
+    cuts = [np.unique([v for row in quantiles for v in row[c]]) for c in columns]
+    cells = sides.mapInArrow(_cell_counts(cuts), "column long, cell long, before long, after long")
+    cells = cells.groupBy("column", "cell").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    whole = Window.partitionBy("column")
+    share = lambda c: ratio(F.sum(c).over(running(whole.orderBy("cell"))), F.sum(c).over(whole))
+    found = cells.withColumn("gap", F.abs(share("before") - share("after"))).groupBy("column").agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after"), F.max("gap").alias("drift")
+    )
+    names = table.sparkSession.createDataFrame(list(enumerate(columns)), "column long, factor string")
+    return names.join(found, "column", "left").fillna(0, ["before", "after"]).select("factor", "before", "after", "drift")

@@ -9,6 +9,8 @@ it once adaptive execution has measured it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,3 +90,13 @@ def prefer_source(primary: DataFrame, fallback: DataFrame, keys=("symbol",)) ->
     """Per series, the primary rows if there are any, else the fallback rows; never a mix."""
     has_primary = primary.select(*keys).distinct()
     return primary.unionByName(fallback.join(has_primary, on=list(keys), how="left_anti"))
+
+
+def best_source(df: DataFrame, preference: Sequence[str], source: str = "source", keys=("symbol",)) -> DataFrame:
+    """Per series, the rows of the first source in ``preference`` that has any; never a mix.
+
+    The window is partitioned like those of the cleaning steps, so a repair
+    that follows needs no further shuffle.
+    """
+    place = F.array_position(F.array(*map(F.lit, preference)), F.col(source))
+    return df.withColumn("_place", place).withColumn("_best", F.min("_place").over(Window.partitionBy(*keys))).filter("_place = _best").drop("_place", "_best")

@@ -1,4 +1,4 @@
-"""Which of the 52 factors are redundant, and which foretell returns."""
+"""Which of the 52 factors are redundant, which foretell returns, and which no longer look as they did in training."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import ratio, series_window
 from barflow.operators import factor_study as fs
+from barflow.operators import models as md
 from barflow.operators.factor_table import FACTOR_COLUMNS
 from barflow.plans.inputs import primary_bars
 from barflow.plans.model_queries import KEY, factor_table
@@ -29,3 +30,9 @@ def factor_rank_correlation(spark: SparkSession, root: str, horizon: int = 3) ->
     daily = fs.rank_correlations(factor_table(spark, root).join(ahead, list(KEY)), FACTOR_COLUMNS, "forward")
     out = daily.groupBy("factor").agg(F.count("ic").alias("days"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("ic_std"))
     return out.withColumn("ratio", ratio("mean_ic", "ic_std"))
+
+
+def factor_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per factor, how far its values on the test dates have moved from those the direction model was trained on."""
+    shifts = fs.distribution_shifts(md.date_split(factor_table(spark, root)), FACTOR_COLUMNS, F.col("split") == "test")
+    return shifts.withColumnsRenamed({"before": "train_rows", "after": "test_rows"})

@@ -11,13 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.cleaning import clean_bars, clean_vendor_bars, filter_date_range
+from barflow.operators.cleaning import clean_bars, clean_vendor_bars, drop_null_prices, filter_date_range
+from barflow.operators.labels import best_source
+from barflow.operators.settle import BAR_VALUES
+from barflow.plans.inputs import all_feed_bars
 from barflow.session import work_path
 from barflow.sources import bar_files as bf
 from barflow.sources import vendor
 from barflow.sources.tables import BAR_SCHEMA, read_csv_table, read_table, read_written, write_csv_table
 
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
+# Rows of one symbol's exports in order; a date can stand in several files and lines.
+EXPORT_ORDER = ("date", "path", "pos")
+# Where a symbol's bars can come from, best first.
+SOURCES = ("file", "export", "primary", "fallback")
+# The fallback feed counts volume in lots of so many shares.
+FALLBACK_LOT = 100
 
 
 def discover_symbol_files(spark: SparkSession, root: str) -> DataFrame:
@@ -62,10 +71,15 @@ def load_local_bars(
     return read_written(spark, target, kept.schema).select(*BAR_COLUMNS, "return")
 
 
-def vendor_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned export rows (simple return, moves of 10% or more dropped) and the rejected files."""
+def placed_vendor_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned export rows (simple return, moves of 10% or more dropped) with ``path`` and line ``pos``, and the rejected files."""
     rows, rejected = vendor.parse_exports(read_table(spark, root, "export_files"))
-    cleaned = clean_vendor_bars(rows, keys=("symbol",), order=["date", "path", "pos"])
+    return clean_vendor_bars(rows, keys=("symbol",), order=list(EXPORT_ORDER)), rejected
+
+
+def vendor_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned export rows and the rejected files."""
+    cleaned, rejected = placed_vendor_bars(spark, root)
     return cleaned.select(*BAR_COLUMNS, "return"), rejected
 
 
@@ -89,3 +103,29 @@ def roundtrip_bar_table(spark: SparkSession, root: str, out: str | None = None)
     target = out or work_path(spark, "roundtrip", fresh=True)
     write_csv_table(cleaned, target, partition_by="symbol")
     return read_csv_table(spark, target, BAR_SCHEMA)
+
+
+def unify_bar_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One cleaned bar table from raw files, terminal exports and both feeds, written by symbol.
+
+    Each symbol takes all its bars from the first of ``SOURCES`` that has a row
+    with a date and all prices. Of rows that share a date in files or exports
+    the last counts. Prices are repaired and returns winsorized as for any panel.
+    """
+    key = ("symbol", "trade_date", "source")
+    files, _ = bf.load_bar_files(read_table(spark, root, "bar_files"))
+    exports, _ = vendor.parse_exports(read_table(spark, root, "export_files"))
+    uploads = [
+        drop_null_prices(rows.filter(F.col("date").isNotNull())).select("symbol", F.col("date").alias("trade_date"), F.lit(source).alias("source"), place.alias("_place"), *BAR_VALUES)
+        for rows, source, place in (
+            (files, "file", F.struct(F.lit("").alias("path"), F.col("line_no").alias("line"))),
+            (exports, "export", F.struct("path", F.col("pos").alias("line"))),
+        )
+    ]
+    last = uploads[0].unionByName(uploads[1]).groupBy(*key).agg(F.max_by(F.struct(*BAR_VALUES), "_place").alias("_bar")).select(*key, "_bar.*")
+    volume = F.when(F.col("feed") == "fallback", F.col("volume") * FALLBACK_LOT).otherwise(F.col("volume"))
+    feeds = drop_null_prices(all_feed_bars(spark, root)).withColumns({"source": F.col("feed"), "volume": volume}).select(*key, *BAR_VALUES)
+    bars = clean_bars(best_source(last.unionByName(feeds), SOURCES)).select(*key, *BAR_VALUES, "return")
+    target = out or work_path(spark, "unified_bars", fresh=True)
+    bars.write.partitionBy("symbol").parquet(target)
+    return read_written(spark, target, bars.schema).select(*key, *BAR_VALUES, "return")

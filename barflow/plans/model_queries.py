@@ -138,12 +138,44 @@ def train_direction_model(spark: SparkSession, root: str, **settings) -> DataFra
     return trained.join(tested, F.lit(True), "left").select("train_rows", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "test_accuracy")
 
 
-def score_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the saved direction model to every factor row."""
-    model, _ = direction_model(spark, root)
+def score_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply the saved direction model, or the current one of a model ``store``, to every factor row."""
+    model = md.current_model(spark, store) if store else direction_model(spark, root)[0]
     return md.score(model, factor_table(spark, root), keep=KEY)
 
 
+def retrain_saved_model(spark: SparkSession, root: str, store: str | None = None, k: int = 5, **settings) -> DataFrame:
+    """Fit a new model on the last fold's training dates and promote it if it beats the saved one on that fold's test dates.
+
+    ``store`` holds the saved model. Without a store, or with an empty one, the
+    model it begins with is fitted on the fold before, so neither model has
+    seen the dates they are compared on. A tie keeps the saved model.
+    """
+    params = {**DEFAULT_MODEL, **settings}
+    store = store or work_path(spark, "model_store", fresh=True)
+    folds = md.fold_frames(labelled_factors(spark, root), k).persist()
+    part = lambda fold, role: folds.filter((F.col("fold") == fold) & (F.col("role") == role))
+    train_rows, test = part(k, "train").count(), part(k, "test")
+    saved_accuracy = new_accuracy = None
+    test_rows = 0
+    if train_rows:
+        stored = path_exists(spark, f"{store}/promotions")
+        fit = lambda fold: md.fit_timed(md.direction_pipeline(FACTOR_COLUMNS, md.classifier(**params)), part(fold, "train"))[0]
+        new, *first = md.side_by_side(fit, [k] if stored else [k, k - 1])
+        if first:
+            md.promote_model(spark, first[0], store)
+        test_rows, saved_accuracy = md.accuracy(md.score(md.current_model(spark, store), test)).first() or (0, None)
+        _, new_accuracy = md.accuracy(md.score(new, test)).first() or (0, None)
+    promoted = new_accuracy is not None and new_accuracy > saved_accuracy
+    if promoted:
+        md.promote_model(spark, new, store)
+    folds.unpersist()
+    return spark.createDataFrame(
+        [(train_rows, test_rows, saved_accuracy, new_accuracy, promoted)],
+        "train_rows long, test_rows long, saved_accuracy double, new_accuracy double, promoted boolean",
+    )
+
+
 def write_signals(spark: SparkSession, root: str, threshold: float = 0.55, out: str | None = None, **settings) -> tuple[DataFrame, DataFrame]:
     """Score every factor row (training period included) and write the signal table and, beside it, its counts.
 

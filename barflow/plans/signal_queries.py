@@ -165,7 +165,7 @@ def backtest_threshold_sweep(spark: SparkSession, root: str, thresholds=(0.5, 0.
     )
 
 
-BACKTEST_THRESHOLD_SWEEP_SQL = f"""WITH {ROWS_CTE},
+SWEEP_LEDGER_CTE = f"""{ROWS_CTE},
 t AS (SELECT unnest([0.5, 0.52, 0.55, 0.58]::DOUBLE[]) AS threshold),
 s0 AS (
   SELECT r.*, t.threshold,
@@ -174,7 +174,9 @@ s0 AS (
   FROM rows_ r, t
 ),
 s1 AS (SELECT *, 0.0003 * abs(position - lag(position) OVER (PARTITION BY model_tag, symbol, threshold ORDER BY trade_date)) AS cost FROM s0),
-s2 AS (SELECT *, {_clip_sql('position * ret - cost', '-0.05', '0.05')} AS x FROM s1),
+s2 AS (SELECT *, {_clip_sql('position * ret - cost', '-0.05', '0.05')} AS x FROM s1)"""
+
+BACKTEST_THRESHOLD_SWEEP_SQL = f"""WITH {SWEEP_LEDGER_CTE},
 s3 AS (
   SELECT *, sum(x) OVER (PARTITION BY model_tag, symbol, threshold ORDER BY trade_date
                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cs

@@ -7,14 +7,16 @@ restate the jobs for DuckDB.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.functions import ratio, running, series_window
+from barflow.functions import clip, ratio, running, series_window
 from barflow.operators import ledger as lg
-from barflow.operators.metrics import total_return
+from barflow.operators.metrics import sharpe_ratio, total_return
 from barflow.operators.settle import SCORE_KEY, settle_latest, valid_probability
-from barflow.plans.signal_queries import ROWS_CTE, SIGNAL_LEDGER_CTE, SERIES, labelled_rows, scored_rows
+from barflow.plans.signal_queries import ROWS_CTE, SERIES, SIGNAL_LEDGER_CTE, SWEEP_LEDGER_CTE, labelled_rows, scored_rows
 from barflow.sources.tables import read_table
 
 BANDS = 20
@@ -172,3 +174,86 @@ edges AS (SELECT CAST(unnest(range(20)) AS INTEGER) AS band)
 SELECT model_tag, band, count(*) AS rows, avg(pred_prob) AS mean_prob, avg(target) AS up_share
 FROM rows_ JOIN edges ON pred_prob >= band / 20.0::DOUBLE AND (pred_prob < (band + 1) / 20.0::DOUBLE OR band = 19)
 GROUP BY ALL"""
+
+
+def threshold_holdout(spark: SparkSession, root: str, early: float = 0.8, default: float = 0.55) -> DataFrame:
+    """Per model and symbol, the threshold that was best over the first days, and what it earned over the rest, after costs.
+
+    A threshold chosen and judged on the same days looks better than it is. The
+    ledgers run on across the border, so a position is carried over. Series
+    with a single ledger row have nothing to choose from and are left out.
+    """
+    key = (*SERIES, "threshold")
+    place, rows = F.row_number().over(series_window(key)), F.count(F.lit(1)).over(Window.partitionBy(*key))
+    days = lg.sweep_ledgers(scored_rows(spark, root)).withColumn("_early", place <= F.floor(F.lit(early) * rows))
+    days = days.withColumns({name: F.when(side, F.col("strategy_return")) for name, side in (("_first", F.col("_early")), ("_rest", ~F.col("_early")))})
+    results = days.groupBy(*key).agg(
+        F.count("_first").alias("early_days"),
+        F.count("_rest").alias("late_days"),
+        sharpe_ratio("_first").alias("early_sharpe"),
+        sharpe_ratio("_rest").alias("late_sharpe"),
+        total_return("_rest").alias("late_return"),
+    )
+
+    def rank(sharpe: str) -> Column:
+        """Highest first, then the lowest threshold; without any value the default comes first."""
+        missing = F.col(sharpe).isNull()
+        return F.struct(missing, -F.round(sharpe, 2), missing & (F.col("threshold") != default), "threshold")
+
+    chosen = results.filter("early_days > 0").groupBy(*SERIES).agg(
+        F.min_by(F.struct(*results.columns[2:]), rank("early_sharpe")).alias("_best"),
+        F.when(F.count("late_sharpe") > 0, F.min_by("threshold", rank("late_sharpe"))).alias("_late"),
+    )
+    return chosen.select(*SERIES, "_best.*", (F.col("_best.threshold") == F.col("_late")).alias("still_best"))
+
+
+THRESHOLD_HOLDOUT_SQL = f"""WITH {SWEEP_LEDGER_CTE},
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY model_tag, symbol, threshold ORDER BY trade_date) AS i,
+         count(*) OVER (PARTITION BY model_tag, symbol, threshold) * 4 // 5 AS border
+  FROM s2 WHERE x IS NOT NULL
+),
+judged AS (
+  SELECT model_tag, symbol, threshold, count(*) FILTER (i <= border) AS early_days, count(*) FILTER (i > border) AS late_days,
+         CASE WHEN stddev_samp(x) FILTER (i <= border) > 0 THEN sqrt(252) * avg(x) FILTER (i <= border) / stddev_samp(x) FILTER (i <= border) END AS early_sharpe,
+         CASE WHEN stddev_samp(x) FILTER (i > border) > 0 THEN sqrt(252) * avg(x) FILTER (i > border) / stddev_samp(x) FILTER (i > border) END AS late_sharpe,
+         product(1 + x) FILTER (i > border) - 1 AS late_return
+  FROM placed GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY model_tag, symbol ORDER BY round(early_sharpe, 2) DESC NULLS LAST,
+                               CASE WHEN early_sharpe IS NULL AND threshold = 0.55 THEN 0 ELSE 1 END, threshold) AS first_place,
+         row_number() OVER (PARTITION BY model_tag, symbol ORDER BY round(late_sharpe, 2) DESC NULLS LAST, threshold) AS last_place,
+         count(late_sharpe) OVER (PARTITION BY model_tag, symbol) AS known
+  FROM judged WHERE early_days > 0
+)
+SELECT model_tag, symbol, threshold, early_days, late_days, early_sharpe, late_sharpe, late_return,
+       CASE WHEN known > 0 THEN last_place = 1 END AS still_best
+FROM ranked WHERE first_place = 1"""
+
+
+def shifted_returns(position: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """What the positions earn when moved around the series as a ring, by every number of days from 0."""
+    spectrum = np.fft.rfft(position) * np.conj(np.fft.rfft(gain))
+    return np.fft.irfft(spectrum, len(gain))
+
+
+def _timing(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("trade_date")
+    position, gain = rows["position"].to_numpy(float), rows["gain"].to_numpy(float)
+    own, moved = float(position @ gain), shifted_returns(position, gain)
+    found = len(rows), int(position.sum()), own, moved.mean(), (moved >= own - 1e-9).mean()
+    return pd.DataFrame([(*rows[list(SERIES)].iloc[0], *found)])
+
+
+def timing_luck_test(spark: SparkSession, root: str, cap: float = 0.05) -> DataFrame:
+    """Per model and symbol, how often the same positions, moved to other days, would have earned at least as much.
+
+    A share near 0 speaks for timing, one near a half for luck. Fees are left
+    out, since moving positions hardly changes them. A series has one row a
+    trading day, so each is compared with all its shifts in one small group.
+    """
+    rows = _ledger(spark, root).select(*SERIES, "trade_date", "position", clip("return", -cap, cap).alias("gain"))
+    return rows.groupBy(*SERIES).applyInPandas(
+        _timing, "model_tag string, symbol string, days long, days_held long, timing_return double, expected_return double, luck_share double"
+    )

@@ -60,3 +60,30 @@ def test_ties_and_single_rows(spark):
     assert got[1] == pytest.approx(pd.Series([1.5, 1.5, 3]).corr(pd.Series([1, 2, 3])))
     assert (got[2], got[3], got[4]) == (None, None, None)
     assert fs.rank_correlations(frame.filter(F.lit(False)), ["f"], "forward", "day").count() == 0
+
+
+def _largest_gap(before: np.ndarray, after: np.ndarray) -> float:
+    values = np.union1d(before, after)
+    shares = [np.searchsorted(np.sort(side), values, "right") / len(side) for side in (before, after)]
+    return np.abs(shares[0] - shares[1]).max()
+
+
+def test_drift_matches_sorted_values(spark, root, table):
+    dates = np.sort(table["trade_date"].unique())
+    late = (table["trade_date"] >= dates[int(0.8 * len(dates))]).to_numpy()
+    got = {r.factor: r for r in q.factor_drift(spark, root).collect()}
+    assert got.keys() == set(FACTOR_COLUMNS)
+    for factor, r in got.items():
+        values = table[factor].to_numpy(float)
+        assert (r.train_rows, r.test_rows) == ((~late).sum(), late.sum())
+        assert r.drift == pytest.approx(_largest_gap(values[~late], values[late]), abs=0.005), factor
+
+
+def test_drift_of_separate_equal_and_missing_sides(spark):
+    rows = [(i % 2 == 1, float(i % 2 * 1000 + i), 7.0, float(i // 2)) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "late boolean, apart double, same double, equal double")
+    got = {r.factor: r.drift for r in fs.distribution_shifts(frame.repartition(7), ["apart", "same", "equal"], F.col("late")).collect()}
+    assert got["same"] == 0 and got["equal"] == 0 and got["apart"] == pytest.approx(0.5, abs=0.005)
+    one_side = fs.distribution_shifts(frame.filter("late"), ["apart"], F.col("late")).first()
+    assert tuple(one_side) == ("apart", 0, 1000, None)
+    assert tuple(fs.distribution_shifts(frame.limit(0), ["apart"], F.col("late")).first()) == ("apart", 0, 0, None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ CASES = [
     (q.performance_by_year, q.PERFORMANCE_BY_YEAR_SQL, 3),
     (q.point_in_time_backtest, q.POINT_IN_TIME_BACKTEST_SQL, 2),
     (q.probability_calibration, q.PROBABILITY_CALIBRATION_SQL, 2),
+    (q.threshold_holdout, q.THRESHOLD_HOLDOUT_SQL, 2),
 ]
 
 
@@ -73,3 +75,36 @@ def test_band_edges_belong_to_the_upper_band(spark):
     values = [b / 20 for b in range(21)] + [math.nextafter(b / 20, 0) for b in range(1, 21)]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "p double").select(q._band(F.col("p"))).collect()]
     assert got == [*range(20), 19, *range(20)]
+
+
+def test_later_days_do_not_change_the_chosen_threshold(spark, root, tmp_path):
+    """New scores on the late days move only the late figures. The replaced probabilities are made up for the test."""
+    before = {(r.model_tag, r.symbol): r for r in q.threshold_holdout(spark, root).collect()}
+    borders = sq.signal_ledger(spark, root).groupBy("model_tag", "symbol").agg(F.array_sort(F.collect_list("trade_date")).alias("days"))
+    borders = borders.select("model_tag", "symbol", F.get("days", F.floor(F.size("days") * 0.8).cast("int")).alias("border"))
+    scores = spark.read.parquet(f"{root}/model_scores.parquet").join(borders, ["model_tag", "symbol"], "left")
+    changed = F.when(F.col("trade_date") >= F.col("border"), 1 - F.col("pred_prob")).otherwise(F.col("pred_prob"))
+    scores.withColumn("pred_prob", changed).drop("border").write.parquet(f"{tmp_path}/model_scores.parquet")
+    spark.read.parquet(f"{root}/price_bars.parquet").write.parquet(f"{tmp_path}/price_bars.parquet")
+    after = {(r.model_tag, r.symbol): r for r in q.threshold_holdout(spark, str(tmp_path)).collect()}
+    assert before and before.keys() == after.keys()
+    assert all((before[k].threshold, before[k].early_sharpe) == (after[k].threshold, after[k].early_sharpe) for k in before)
+    assert any(before[k].late_return != after[k].late_return for k in before)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_timing_against_every_shift(spark, scale):
+    root = data_root(scale)
+    returns = {(r.model_tag, r.symbol, r.trade_date): r["return"] for r in sq.scored_rows(spark, root).collect()}
+    series = defaultdict(list)
+    for r in sq.signal_ledger(spark, root).orderBy("trade_date").collect():
+        series[r.model_tag, r.symbol].append((r.position, min(0.05, max(-0.05, returns[r.model_tag, r.symbol, r.trade_date]))))
+    got = {(r.model_tag, r.symbol): r for r in q.timing_luck_test(spark, root).collect()}
+    assert got and got.keys() == series.keys()
+    for key, rows in series.items():
+        p, g = np.array(rows).T
+        moved = np.array([np.roll(p, -s) @ g for s in range(len(p))])
+        r = got[key]
+        assert (r.days, r.days_held) == (len(p), p.sum())
+        assert (r.timing_return, r.expected_return, r.luck_share) == pytest.approx((p @ g, p.sum() / len(p) * g.sum(), (moved >= p @ g - 1e-9).mean()), abs=1e-9)
+        assert r.luck_share == 1 or 0 < p.sum() < len(p)
