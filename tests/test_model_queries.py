@@ -138,3 +138,24 @@ def test_walk_forward_windows_follow_their_training(spark):
     rows = mq.walk_forward_backtest(spark, root, k=3, **SMALL).orderBy("symbol", "trade_date").collect()
     assert {r.fold for r in rows} == {1, 2, 3} and all(r.drawdown <= 0 and r.equity > 0 for r in rows)
     assert all(a.fold <= b.fold for a, b in zip(rows, rows[1:]) if a.symbol == b.symbol)
+
+
+def test_a_new_model_replaces_the_saved_one_only_if_it_is_better(spark, tmp_path):
+    """The second run compares with a saved model that is better or worse on purpose: one that knows the test dates, or one that errs."""
+    root = data_root("sf0.001")
+    first = mq.retrain_saved_model(spark, root, f"{tmp_path}/first", **SMALL).first()
+    folds = {r.fold: r for r in mq.purged_cross_validation(spark, root, **SMALL).collect()}
+    assert (first.train_rows, first.test_rows) == (folds[5].train_rows, folds[5].test_rows)
+    assert first.new_accuracy == pytest.approx(folds[5].accuracy)
+    assert first.promoted == (first.new_accuracy > first.saved_accuracy)
+    assert spark.read.parquet(f"{tmp_path}/first/promotions").count() == 1 + first.promoted
+
+    labelled = mq.labelled_factors(spark, root)
+    for name, target, promoted in (("informed", F.col("target"), False), ("wrong", 1 - F.col("target"), True)):
+        store = f"{tmp_path}/{name}"
+        pipeline = mq.md.direction_pipeline(FACTOR_COLUMNS, mq.md.classifier(trees=20, depth=5))
+        mq.md.promote_model(spark, pipeline.fit(labelled.withColumn("target", target)), store)
+        before = mq.score_bars(spark, root, store).orderBy("symbol", "trade_date").collect()
+        row = mq.retrain_saved_model(spark, root, store, **SMALL).first()
+        after = mq.score_bars(spark, root, store).orderBy("symbol", "trade_date").collect()
+        assert row.promoted == promoted and (before != after) == promoted
