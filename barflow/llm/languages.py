@@ -26,7 +26,6 @@ SAMPLE_DOCUMENTS = 1000
 #: Languages that are told apart at most, the most frequent ones.
 MAX_LANGUAGES = 1000
 UNKNOWN = "und"
-_COUNT_LIMIT = (1 << 20) - 1
 
 
 class Profiles(NamedTuple):
@@ -69,14 +68,17 @@ def frequent_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     if not len(keys):
         return (np.zeros(0, np.int64),) * 4
     begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    counts = np.minimum(np.diff(np.append(begins, len(keys))), _COUNT_LIMIT).astype(np.uint64)
+    counts = np.diff(np.append(begins, len(keys))).astype(np.uint64)
     keys = keys[begins]
-    order = np.sort((keys >> np.uint64(32)) << np.uint64(52) | (np.uint64(_COUNT_LIMIT) - counts) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF))
-    owner = (order >> np.uint64(52)).astype(np.int64)
+    # One number orders by text, falling count and hash. A slice of many texts is small and a long text stands alone, so counts always fit.
+    bits = np.uint64(32 - (len(texts) - 1).bit_length())
+    most = (np.uint64(1) << bits) - np.uint64(1)
+    order = np.sort(((keys >> np.uint64(32)) << bits | most - np.minimum(counts, most)) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF))
+    owner = (order >> np.uint64(32) >> bits).astype(np.int64)
     rank = np.arange(len(order)) - np.searchsorted(owner, np.arange(len(texts)))[owner]
     top = rank < PROFILE_SIZE
     order = order[top]
-    return owner[top], (order & np.uint64(0xFFFFFFFF)).astype(np.int64), _COUNT_LIMIT - (order >> np.uint64(32) & np.uint64(_COUNT_LIMIT)).astype(np.int64), rank[top]
+    return owner[top], (order & np.uint64(0xFFFFFFFF)).astype(np.int64), (most - (order >> np.uint64(32) & most)).astype(np.int64), rank[top]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
