@@ -74,6 +74,15 @@ def test_scores_link_and_range(spark, root):
     assert scored.count() == mq.factor_table(spark, root).count()
 
 
+def test_fits_run_few_tasks_for_each_level(spark, monkeypatch):
+    rows = spark.range(1000).repartition(200)
+    cores = spark.sparkContext.defaultParallelism
+    assert mq.md.few_partitions(rows, 1000).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(mq.md, "FIT_ROWS", 10)
+    assert mq.md.few_partitions(rows, 1000).rdd.getNumPartitions() == 100
+    assert mq.md.few_partitions(rows, 1000).count() == 1000
+
+
 def test_importances_sum_to_one(spark, root):
     model, _ = mq.direction_model(spark, root, **SMALL)
     table = mq.md.importance_table(spark, model, top=None)
