@@ -74,6 +74,14 @@ def test_scores_link_and_range(spark, root):
     assert scored.count() == mq.factor_table(spark, root).count()
 
 
+def test_fits_store_no_node_ids_and_need_none(spark):
+    frame = mq.training_frame(spark, data_root("sf0.001")).filter("split = 'train'").persist()
+    fits = [mq.md.direction_pipeline(FACTOR_COLUMNS, mq.md.classifier(**SMALL, **options)).fit(frame).stages[-1] for options in ({}, {"cacheNodeIds": True})]
+    frame.unpersist()
+    assert [fit.getCacheNodeIds() for fit in fits] == [False, True]
+    assert fits[0].toDebugString.split("\n")[1:] == fits[1].toDebugString.split("\n")[1:]
+
+
 def test_fits_run_few_tasks_for_each_level(spark, monkeypatch):
     rows = spark.range(1000).repartition(200)
     cores = spark.sparkContext.defaultParallelism
