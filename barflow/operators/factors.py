@@ -213,12 +213,15 @@ def price_position_family(ns: Sequence[int] = (10, 20, 60)) -> Family:
         cols = {}
         for n in ns:
             frame = trailing(w, n)
-            ok = (F.count("high").over(frame) == n) & (F.count("low").over(frame) == n)
-            hh, ll = F.max("high").over(frame), F.min("low").over(frame)
-            cols[f"price_position_{n}"] = F.when(ok, ratio(_c("close") - ll, hh - ll))
+            cols[f"_pp_ok{n}"] = (F.count("high").over(frame) == n) & (F.count("low").over(frame) == n)
+            cols |= {f"_pp_hh{n}": F.max("high").over(frame), f"_pp_ll{n}": F.min("low").over(frame)}
         return cols
 
-    return Family(outputs=tuple(f"price_position_{n}" for n in ns), frames=frames)
+    def post() -> list[tuple[str, Column]]:
+        place = lambda n: ratio(_c("close") - _c(f"_pp_ll{n}"), _c(f"_pp_hh{n}") - _c(f"_pp_ll{n}"))
+        return [(f"price_position_{n}", F.when(_c(f"_pp_ok{n}"), place(n))) for n in ns]
+
+    return Family(outputs=tuple(f"price_position_{n}" for n in ns), frames=frames, post=post)
 
 
 def opening_gap_family() -> Family:
