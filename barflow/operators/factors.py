@@ -9,10 +9,12 @@ Each factor family is declared in three layers over one shared window spec
   aggregates, lags, running sums);
 * ``post``: plain arithmetic on the frame results, applied in order.
 
-``add_families`` merges the layers of any number of families, so the whole
-factor table plans as one sort, two ``Window`` operators and projections,
-however many families it holds. The four recursive indicators (Wilder RSI,
-ATR, MACD, KDJ) live in :mod:`barflow.operators.recurrences`.
+``add_families`` merges the layers of any number of families, so they plan as
+one sort, two ``Window`` operators and projections, however many there are. The
+four recursive indicators (Wilder RSI, ATR, MACD, KDJ) live in
+:mod:`barflow.operators.recurrences`; the factor table, which needs every
+family, finds them all in one pass over each series
+(:mod:`barflow.operators.price_windows`).
 
 Conventions: ``i`` is the 0-based row number of a series; a trailing
 statistic over ``n`` rows is NULL until all ``n`` inputs are present; every
@@ -329,22 +331,3 @@ add_amplitude = _single(amplitude_family)
 add_rolling_sharpe = _single(rolling_sharpe_family)
 add_rolling_moments = _single(rolling_moments_family)
 add_rsi_simple = _single(rsi_simple_family)
-
-# The window families of the factor table, in output order.
-TABLE_FAMILIES = (
-    period_returns_family,
-    moving_average_family,
-    volatility_family,
-    bollinger_family,
-    momentum_family,
-    volume_family,
-    cci_family,
-    williams_family,
-    obv_family,
-    bias_family,
-    price_position_family,
-    opening_gap_family,
-    amplitude_family,
-    rolling_sharpe_family,
-    rolling_moments_family,
-)
