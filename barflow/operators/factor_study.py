@@ -11,8 +11,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.functions import ratio, running
 
@@ -61,25 +63,33 @@ def pair_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pairs.select(name("a").alias("factor_a"), name("b").alias("factor_b"), F.when(F.col("varies"), correlation).alias("correlation"))
 
 
-def _mean_rank(value: str, *keys: str) -> Column:
-    """Rank of ``value`` within ``keys``; equal values share their mean rank."""
-    place = F.rank().over(Window.partitionBy(*keys).orderBy(value))
-    return place + (F.count(F.lit(1)).over(Window.partitionBy(*keys, value)) - 1) / 2
+def _mean_ranks(values: pa.ChunkedArray) -> np.ndarray:
+    """Ranks of the values, less their mean; equal values share their mean rank."""
+    # Zero and minus zero are the same value.
+    values = pc.add(values.cast(pa.float64()), 0.0).combine_chunks()
+    lowest, highest = (pc.rank(values, null_placement="at_start", tiebreaker=side).to_numpy() for side in ("min", "max"))
+    return (lowest + highest) / 2.0 - (len(values) + 1) / 2
 
 
 def rank_correlations(table: DataFrame, columns: Sequence[str], forward: str, day: str = "trade_date") -> DataFrame:
     """factor, day and ic: per day, how well the factor's order of the symbols agrees with that of ``forward``.
 
-    The table is dealt out by day once, while a row holds all factors; ranking
-    them as rows then needs no further shuffle and may spill. ``ic`` is NULL for
-    a single row or if either side is constant.
+    A day's rows, one for each symbol, are ranked together, column by column,
+    so each row is shuffled once and never split into one for every factor.
+    ``ic`` is NULL for a single row or if either side is constant.
     """
-    ranked = table.select(day, forward, *columns).withColumn("_forward", _mean_rank(forward, day))
-    # Zero and minus zero are the same value.
-    rows = ranked.unpivot([day, "_forward"], list(columns), "factor", "_value").withColumn("_value", F.col("_value") + 0.0)
-    rows = rows.withColumn("_rank", _mean_rank("_value", day, "factor"))
-    ic = ratio(F.covar_pop("_rank", "_forward"), F.stddev_pop("_rank") * F.stddev_pop("_forward"))
-    return rows.groupBy(day, "factor").agg(ic.alias("ic"))
+
+    def run(rows: pa.Table) -> pa.Table:
+        ahead = _mean_ranks(rows[forward])
+        ranks = (_mean_ranks(rows[c]) for c in columns)
+        sums = np.array([(own @ ahead, own @ own) for own in ranks]).reshape(-1, 2)
+        spread = np.sqrt(sums[:, 1]) * np.sqrt(ahead @ ahead)
+        ic = pa.array(sums[:, 0] / np.where(spread == 0, 1, spread), mask=spread == 0)
+        days = pa.chunked_array([rows[day].combine_chunks().take(pa.array(np.zeros(len(columns), int)))])
+        return pa.table([days, pa.array(list(columns)), ic], names=[day, "factor", "ic"])
+
+    schema = T.StructType([table.schema[day], T.StructField("factor", T.StringType()), T.StructField("ic", T.DoubleType())])
+    return table.select(day, forward, *columns).groupBy(day).applyInArrow(run, schema)
 
 
 def _cell_counts(cuts: Sequence[np.ndarray]):

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions import ratio, series_window
+from barflow.functions import ratio
 from barflow.operators import factor_study as fs
 from barflow.operators import models as md
 from barflow.operators.factor_table import FACTOR_COLUMNS
-from barflow.plans.inputs import primary_bars
-from barflow.plans.model_queries import KEY, factor_table
+from barflow.plans.model_queries import factor_table, factors_ahead
 
 
 def factor_correlations(spark: SparkSession, root: str) -> DataFrame:
@@ -24,10 +23,8 @@ def factor_rank_correlation(spark: SparkSession, root: str, horizon: int = 3) ->
     ``mean_ic`` and ``ic_std`` are taken over the days with a correlation;
     ``ratio`` is large for a factor that is right steadily.
     """
-    bars = primary_bars(spark, root, "close")
-    forward = ratio(F.lead("close", horizon).over(series_window()), "close") - 1
-    ahead = bars.select(*KEY, forward.alias("forward")).filter(F.col("forward").isNotNull())
-    daily = fs.rank_correlations(factor_table(spark, root).join(ahead, list(KEY)), FACTOR_COLUMNS, "forward")
+    rows = factors_ahead(spark, root, horizon).withColumn("forward", ratio("ahead", "close") - 1)
+    daily = fs.rank_correlations(rows.filter(F.col("forward").isNotNull()), FACTOR_COLUMNS, "forward")
     out = daily.groupBy("factor").agg(F.count("ic").alias("days"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("ic_std"))
     return out.withColumn("ratio", ratio("mean_ic", "ic_std"))
 

@@ -87,3 +87,8 @@ def test_drift_of_separate_equal_and_missing_sides(spark):
     one_side = fs.distribution_shifts(frame.filter("late"), ["apart"], F.col("late")).first()
     assert tuple(one_side) == ("apart", 0, 1000, None)
     assert tuple(fs.distribution_shifts(frame.limit(0), ["apart"], F.col("late")).first()) == ("apart", 0, 0, None)
+
+
+def test_ranking_shuffles_rows_once_and_never_splits_them(spark, root):
+    plan = fs.rank_correlations(factor_table(spark, root), FACTOR_COLUMNS, "close")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Expand" not in plan and "Window" not in plan

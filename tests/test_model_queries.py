@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barflow.operators.factor_table import FACTOR_COLUMNS
+from barflow.operators.labels import direction_label
 from barflow.plans import factor_queries as fq
 from barflow.plans import model_queries as mq
 from tests.conftest import data_root
@@ -135,6 +136,14 @@ def test_feature_vectors_follow_table_order(spark, root):
     assert row.target in (0, 1)
 
 
+def test_labels_look_ahead_over_all_bars_without_a_join(spark, root):
+    labelled = mq.labelled_factors(spark, root)
+    assert "Join" not in labelled._jdf.queryExecution().optimizedPlan().toString()
+    bars = direction_label(mq.primary_bars(spark, root, "close")).select("symbol", "trade_date", F.col("target").alias("expected"))
+    both = labelled.join(bars, ["symbol", "trade_date"])
+    assert both.count() == mq.factor_table(spark, root).count() and both.filter("target != expected").isEmpty()
+
+
 def test_signal_table_and_its_counts(spark):
     root = data_root("sf0.001")
     table, counts = mq.write_signals(spark, root, trees=2, depth=2)
