@@ -1,7 +1,7 @@
 """Raw bar files as uploaded: choose one file per symbol, decode it, map its header, type its rows.
 
 Files arrive as rows of a landing table (``path``, ``content`` bytes, ...).
-Only decoding runs in Python, as a vectorized helper that tries the
+Only decoding runs in Python, as a small helper that tries the
 encodings in order on each file's bytes; splitting lines, finding the header,
 mapping column aliases, parsing dates and numbers are Spark expressions over
 one row per line, so a large upload spreads across tasks line by line.
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,24 +80,15 @@ def chosen_files(files: DataFrame, symbols: Sequence[str] | None = None) -> Data
 def _decode_first(encodings: Sequence[str]):
     schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("encoding", T.StringType())])
 
-    @F.pandas_udf(schema)
-    def decode(content: pd.Series) -> pd.DataFrame:
-        texts, used = [], []
-        for raw in content:
-            text = enc = None
-            if raw is not None:
-                for e in encodings:
-                    try:
-                        text = bytes(raw).decode(e)
-                        enc = e
-                        break
-                    except UnicodeDecodeError:
-                        continue
-            if text is not None and text.startswith(BOM):
-                text = text[1:]
-            texts.append(text)
-            used.append(enc)
-        return pd.DataFrame({"text": texts, "encoding": used})
+    # Files are large, so a worker is given a hundred at a time and not an Arrow batch of up to ten thousand.
+    @F.udf(schema, useArrow=False)
+    def decode(content: bytes | None) -> tuple[str | None, str | None]:
+        for encoding in encodings if content is not None else ():
+            try:
+                return bytes(content).decode(encoding).removeprefix(BOM), encoding
+            except UnicodeDecodeError:
+                continue
+        return None, None
 
     return decode
 
