@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from barflow.functions import ratio, running
 
+# Rows that a task sorts at once, about 80 MB with 52 columns.
+SORTED_ROWS = 200_000
+
 _MOMENTS_SCHEMA = "a int, b int, n long, mean_a double, mean_b double, product double, same_a double, same_b double"
 
 
@@ -92,6 +95,54 @@ def rank_correlations(table: DataFrame, columns: Sequence[str], forward: str, da
     return table.select(day, forward, *columns).groupBy(day).applyInArrow(run, schema)
 
 
+def _order_statistics(points: int):
+    """For each side and column, evenly spaced values of the sorted rows, and how many rows each stands for.
+
+    A task sorts up to ``SORTED_ROWS`` rows at a time, so a value is at most half
+    of what it stands for away from the place that it is taken to have.
+    """
+
+    def summary(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        sides = rows.column(0).to_numpy()
+        for side in np.unique(sides):
+            of_side = sides == side
+            n = int(of_side.sum())
+            kept = min(n, points)
+            places = ((np.arange(kept) + 0.5) * n / kept).astype(int)
+            for i, column in enumerate(rows.columns[1:]):
+                values = np.sort(column.to_numpy()[of_side])[places]
+                yield pa.RecordBatch.from_pydict({"side": [int(side)], "column": [i], "weight": [n / kept], "points": [values]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= SORTED_ROWS:
+                yield from summary(held)
+                held, n = [], 0
+        if n:
+            yield from summary(held)
+
+    return run
+
+
+def _merged_quantiles(shares: np.ndarray):
+    """The values at ``shares`` of one side and column, from the order statistics of all tasks."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        points = rows["points"].combine_chunks()
+        values = points.flatten().to_numpy()
+        weights = np.repeat(rows["weight"].to_numpy(), points.value_lengths().to_numpy())
+        order = np.argsort(values)
+        below = np.cumsum(weights[order])
+        at = np.minimum(np.searchsorted(below, shares * below[-1]), len(values) - 1)
+        return pa.table({"column": [rows["column"][0].as_py()], "cuts": [np.unique(values[order][at])]})
+
+    return run
+
+
 def _cell_counts(cuts: Sequence[np.ndarray]):
     """Rows of each side by column and the first cut that is not below the value; the first field tells the side (0 or 1)."""
 
@@ -117,12 +168,16 @@ def distribution_shifts(table: DataFrame, columns: Sequence[str], later: Column,
     rows. Shares are exact at about ``steps`` quantiles of either side, so drift
     is at most ``1 / steps`` too small, plus the error of the quantiles. No
     column is sorted, and the shuffle carries at most one row for each task,
-    column and quantile. All columns must have all values.
+    column and quantile. The quantiles, wrong by at most ``1 / (80 * steps)`` of
+    a side's rows, are merged from sorted parts for each column by itself. All
+    columns must have all values.
     """
     sides = table.select(later.cast("int").alias("_later"), *(F.col(c).cast("double") for c in columns))
-    shares = [i / steps for i in range(steps + 1)]
-    quantiles = sides.groupBy("_later").agg(*(F.percentile_approx(c, shares, 40 * steps).alias(c) for c in columns)).collect()
-    cuts = [np.unique([v for row in quantiles for v in row[c]]) for c in columns]
+    parts = sides.mapInArrow(_order_statistics(40 * steps), "side long, column long, weight double, points array<double>")
+    quantiles = parts.groupBy("side", "column").applyInArrow(_merged_quantiles(np.arange(steps + 1) / steps), "column long, cuts array<double>")
+    found = quantiles.groupBy("column").agg(F.flatten(F.collect_list("cuts")).alias("cuts")).collect()
+    own = {row.column: row.cuts for row in found}
+    cuts = [np.unique(own.get(i, [])) for i in range(len(columns))]
     cells = sides.mapInArrow(_cell_counts(cuts), "column long, cell long, before long, after long")
     cells = cells.groupBy("column", "cell").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
     whole = Window.partitionBy("column")

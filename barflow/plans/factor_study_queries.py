@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barflow.functions import ratio
 from barflow.operators import factor_study as fs
-from barflow.operators import models as md
 from barflow.operators.factor_table import FACTOR_COLUMNS
+from barflow.operators.labels import pooled_date_split
 from barflow.plans.model_queries import factor_table, factors_ahead
 
 
@@ -31,5 +31,5 @@ def factor_rank_correlation(spark: SparkSession, root: str, horizon: int = 3) ->
 
 def factor_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per factor, how far its values on the test dates have moved from those the direction model was trained on."""
-    shifts = fs.distribution_shifts(md.date_split(factor_table(spark, root)), FACTOR_COLUMNS, F.col("split") == "test")
+    shifts = fs.distribution_shifts(pooled_date_split(factor_table(spark, root)), FACTOR_COLUMNS, F.col("split") == "test")
     return shifts.withColumnsRenamed({"before": "train_rows", "after": "test_rows"})

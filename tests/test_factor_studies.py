@@ -92,3 +92,16 @@ def test_drift_of_separate_equal_and_missing_sides(spark):
 def test_ranking_shuffles_rows_once_and_never_splits_them(spark, root):
     plan = fs.rank_correlations(factor_table(spark, root), FACTOR_COLUMNS, "close")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Expand" not in plan and "Window" not in plan
+
+
+def test_quantiles_are_merged_for_each_column_by_itself(spark, monkeypatch):
+    monkeypatch.setattr(fs, "SORTED_ROWS", 500)
+    values = np.random.default_rng(1).normal(size=20_000)
+    frame = spark.createDataFrame(pd.DataFrame({"side": 0, "x": values, "y": -values})).repartition(7)
+    parts = frame.mapInArrow(fs._order_statistics(100), "side long, column long, weight double, points array<double>")
+    shares = np.arange(11) / 10
+    merged = parts.groupBy("side", "column").applyInArrow(fs._merged_quantiles(shares), "column long, cuts array<double>").collect()
+    for column, cuts in merged:
+        own = np.sort(values if column == 0 else -values)
+        assert np.searchsorted(own, cuts) / len(own) == pytest.approx(shares, abs=1 / 100)
+    assert len(merged) == 2

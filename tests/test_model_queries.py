@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barflow.operators.factor_table import FACTOR_COLUMNS
-from barflow.operators.labels import direction_label
+from barflow.operators.labels import direction_label, pooled_date_split
 from barflow.plans import factor_queries as fq
 from barflow.plans import model_queries as mq
 from tests.conftest import data_root
@@ -20,6 +20,17 @@ def root():
     return data_root("sf0.01")
 
 
+def test_the_pooled_split_never_shuffles_the_panel(spark):
+    # Without automatic broadcasts, only a join that asks for one gets it.
+    panel = spark.range(100).select("id", F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 50).cast("int")).alias("trade_date"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pooled_date_split(panel)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_factor_table_has_52_complete_columns(spark, root):
     table = mq.factor_table(spark, root)
     assert table.columns[8:] == list(FACTOR_COLUMNS)
