@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions import ratio, running
+from barflow.session import checkpoint_root
 
 # Rows that a task sorts at once, about 80 MB with 52 columns.
 SORTED_ROWS = 200_000
@@ -51,7 +52,9 @@ def pair_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     correlation (NULL).
     """
     names = sorted(columns)
-    parts = table.select(*(F.col(c).cast("double") for c in names)).mapInArrow(_moments, _MOMENTS_SCHEMA)
+    # These few rows for each task are needed several times below. Checkpointed, they cost one pass over the table.
+    checkpoint_root(table.sparkSession)
+    parts = table.select(*(F.col(c).cast("double") for c in names)).mapInArrow(_moments, _MOMENTS_SCHEMA).checkpoint()
     # The tasks' means are compared with the common mean, never squared by themselves: large values would cancel out.
     pair = Window.partitionBy("a", "b")
     off = lambda c: F.col(c) - F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair)

@@ -94,6 +94,19 @@ def test_ranking_shuffles_rows_once_and_never_splits_them(spark, root):
     assert plan.count("Exchange") == 1 and "Expand" not in plan and "Window" not in plan
 
 
+def test_correlations_take_one_pass_over_the_table(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(i):
+        read.add(1)
+        return float(i * i)
+
+    table = spark.range(100).select(F.col("id").cast("double").alias("a"), counted("id").alias("b"))
+    assert fs.pair_correlations(table, ["a", "b"]).first().correlation == pytest.approx(np.corrcoef(np.arange(100), np.arange(100) ** 2)[0, 1])
+    assert read.value == 100
+
+
 def test_quantiles_are_merged_for_each_column_by_itself(spark, monkeypatch):
     monkeypatch.setattr(fs, "SORTED_ROWS", 500)
     values = np.random.default_rng(1).normal(size=20_000)
