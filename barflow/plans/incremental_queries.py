@@ -25,12 +25,13 @@ def incremental_factor_refresh(spark: SparkSession, root: str, cutoff: str | dat
     """Build factors on bars up to ``cutoff``, then refresh with the later bars, appending only new rows.
 
     Each row is stored with its recursions' state, from which the next refresh continues.
+    Refreshes read all symbols, so the table has no folder for each of them.
     """
     bars = primary_bars(spark, root, *BAR_VALUES)
     last = F.to_date(F.lit(str(cutoff or default_cutoff(bars))))
     path = f"{out or work_path(spark, 'incremental_factors', fresh=True)}/factors"
     table = extend_factors(bars.filter(F.col("trade_date") <= last))
-    table.write.mode("overwrite").partitionBy("symbol").parquet(path)
+    table.write.mode("overwrite").parquet(path)
     context = last_rows(read_written(spark, path, table.schema))
-    extend_factors(bars.filter(F.col("trade_date") > last), context).write.mode("append").partitionBy("symbol").parquet(path)
+    extend_factors(bars.filter(F.col("trade_date") > last), context).write.mode("append").parquet(path)
     return read_written(spark, path, table.schema).select(*KEY, "ret_1d", "ma_60", "rsi", "atr", "macd", "kdj_k", "obv")

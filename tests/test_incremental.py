@@ -32,4 +32,6 @@ def test_all_factor_columns_written(spark):
     root = data_root("sf0.01")
     out = work_path(spark, "incremental_cols", fresh=True)
     incremental_factor_refresh(spark, root, out=out)
-    assert set(FACTOR_COLUMNS) <= set(spark.read.parquet(f"{out}/factors").columns)
+    table = spark.read.parquet(f"{out}/factors")
+    assert set(FACTOR_COLUMNS) <= set(table.columns)
+    assert not any("symbol=" in file for file in table.inputFiles())
