@@ -99,10 +99,11 @@ def decode_files(files: DataFrame, encodings: Sequence[str] = ENCODINGS) -> Data
     The decoded rows are checkpointed to the shared checkpoint folder: header
     detection, typed rows and the rejection report all read them, and without
     the cut each of those branches would scan the raw bytes and run the Python
-    decoder again.
+    decoder again. Files compress well, so one part of the landing table can
+    hold very many; they are first spread over all tasks.
     """
     checkpoint_root(files.sparkSession)
-    decoded = files.withColumn("_d", _decode_first(tuple(encodings))(F.col("content")))
+    decoded = files.repartition("file_id").withColumn("_d", _decode_first(tuple(encodings))(F.col("content")))
     decoded = decoded.drop("content").withColumns({"text": F.col("_d.text"), "encoding": F.col("_d.encoding")}).drop("_d")
     return decoded.checkpoint()
 
